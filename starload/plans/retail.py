@@ -50,6 +50,9 @@ TABLE_SCHEMAS = {
     "dim_payment": schemas.DIM_PAYMENT,
     "fact_sales": schemas.FACT_SALES,
     "load_marks": schemas.LOAD_MARKS,
+    "latest_sales": schemas.SALES,
+    "stream_batch": schemas.SALES,
+    "stream_winners": schemas.SALES,
 }
 
 STEPS = ("staging", "dimensions", "fact", "marks")
@@ -168,7 +171,11 @@ class LoadReport:
 
 
 class Warehouse:
-    """The warehouse's tables in one :class:`TableStore` folder."""
+    """The warehouse's tables in one :class:`TableStore` folder.
+
+    A table that was never written reads as empty with its declared schema and
+    is created by its first write.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -190,8 +197,6 @@ class Warehouse:
         for name, df in seeds.items():
             if df is not None:
                 wh.store.replace(name, df.select(*TABLE_SCHEMAS[name].fieldNames()))
-        for name, schema in TABLE_SCHEMAS.items():
-            wh.store.create_if_missing(name, schema)
         return wh
 
     @classmethod
@@ -236,6 +241,31 @@ def _append_counted(wh: Warehouse, name: str, rows: DataFrame) -> int:
     return int(seen.get["rows"])
 
 
+def extend_product_dimension(wh: Warehouse, products: DataFrame) -> int:
+    """Append the products of ``products`` that ``dim_product`` lacks; return how many."""
+    return _append_counted(wh, "dim_product", new_product_rows(products, wh.table("dim_product")))
+
+
+def extend_payment_dimension(wh: Warehouse, sales: DataFrame) -> int:
+    """Append the payment pairs of ``sales`` that ``dim_payment`` lacks; return how many."""
+    return _append_counted(wh, "dim_payment", new_payment_rows(sales, wh.table("dim_payment")))
+
+
+def load_fact(wh: Warehouse, sales: DataFrame) -> int:
+    """Upsert the fact rows of a sales batch into ``fact_sales``; return how many were written.
+
+    The dimensions are read back from storage, so the lookups see the keys
+    that were written rather than a recomputation of them. The batch is
+    written to ``staging_fact`` first and the upsert reads it from there, so
+    the merge and any rerun see the same rows.
+    """
+    batch = fact_rows(sales, wh.table("dim_product"), wh.table("dim_payment"))
+    seen = Observation("staging_fact")
+    wh.store.replace("staging_fact", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
+    wh.store.replace("fact_sales", upsert(wh.table("fact_sales"), wh.table("staging_fact"), "transaction_id"))
+    return int(seen.get["rows"])
+
+
 def save_marks(wh: Warehouse, new_marks: dict[str, str]) -> None:
     """Insert or replace the given marks; other tables' marks stay."""
     if not new_marks:
@@ -271,23 +301,13 @@ def run_load(
         return report
 
     staged_sales = wh.table("staging_sales")
-    report.counts["products_added"] = _append_counted(
-        wh, "dim_product", new_product_rows(wh.table("staging_products"), wh.table("dim_product"))
-    )
-    report.counts["payment_pairs_added"] = _append_counted(
-        wh, "dim_payment", new_payment_rows(staged_sales, wh.table("dim_payment"))
-    )
+    report.counts["products_added"] = extend_product_dimension(wh, wh.table("staging_products"))
+    report.counts["payment_pairs_added"] = extend_payment_dimension(wh, staged_sales)
     report.steps.append("dimensions")
     if stop_after == "dimensions":
         return report
 
-    # The dimensions are read back from storage, so the lookups see the keys
-    # that were written rather than a recomputation of them.
-    batch = fact_rows(staged_sales, wh.table("dim_product"), wh.table("dim_payment"))
-    seen = Observation("staging_fact")
-    wh.store.replace("staging_fact", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
-    report.counts["fact_rows_written"] = int(seen.get["rows"])
-    wh.store.replace("fact_sales", upsert(wh.table("fact_sales"), wh.table("staging_fact"), "transaction_id"))
+    report.counts["fact_rows_written"] = load_fact(wh, staged_sales)
     report.steps.append("fact")
     if stop_after == "fact":
         return report

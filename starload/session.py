@@ -12,8 +12,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write tables put them under this folder, because every executor
     can reach it and it outlives a lost executor. The value comes from the
-    session: the SparkContext's checkpoint directory when one was set, else the
-    ``spark.checkpoint.dir`` setting.
+    session: the ``spark.checkpoint.dir`` setting, else the SparkContext's
+    checkpoint directory, else the SQL warehouse directory, where the session
+    keeps its managed tables.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -21,9 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "no shared folder: set spark.checkpoint.dir or SparkContext.setCheckpointDir"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
