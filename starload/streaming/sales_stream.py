@@ -50,22 +50,24 @@ def apply_sales_batch(wh: Warehouse, batch: DataFrame) -> None:
 
 def start_sales_stream(
     spark: SparkSession,
-    source_path: str,
+    source_dir: str,
     wh: Warehouse,
     checkpoint: str,
+    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ):
-    """Start the continuous load of the sales files under ``source_path``; returns the running query.
+    """Start the continuous load of the sales files in ``source_dir``; returns the running query.
 
-    The files are read with the declared sales schema, never inferred. With
-    ``availableNow`` the query applies every file present at start, in
-    micro-batches of at most ``max_files_per_trigger`` files, and then stops.
+    Only files whose names match ``file_glob`` are read, with the declared
+    sales schema, never inferred. With ``availableNow`` the query applies
+    every file present at start, in micro-batches of at most
+    ``max_files_per_trigger`` files, and then stops.
     """
-    reader = spark.readStream.schema(schemas.SALES)
+    reader = spark.readStream.schema(schemas.SALES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        reader.parquet(source_path)
+        reader.parquet(source_dir)
         .writeStream.foreachBatch(lambda df, _batch_id: apply_sales_batch(wh, df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -75,13 +77,14 @@ def start_sales_stream(
 
 def run_sales_stream(
     spark: SparkSession,
-    source_path: str,
+    source_dir: str,
     wh: Warehouse,
     checkpoint: str,
+    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Drain the files available now into the warehouse and wait for the query to stop."""
-    query = start_sales_stream(spark, source_path, wh, checkpoint, max_files_per_trigger)
+    query = start_sales_stream(spark, source_dir, wh, checkpoint, file_glob, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -92,5 +95,5 @@ def sales_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
     src = SourceTables(spark, folder)
     wh = Warehouse.fresh(spark, "stream", dim_product=src.product_dim(), dim_payment=src.payment_dim())
     extend_product_dimension(wh, src.products())
-    run_sales_stream(spark, f"{folder.rstrip('/')}/retail_sales.parquet", wh, new_run_dir(spark, "stream-checkpoint"))
+    run_sales_stream(spark, folder, wh, new_run_dir(spark, "stream-checkpoint"), file_glob="retail_sales.parquet")
     return wh.table("fact_sales")
