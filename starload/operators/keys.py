@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.session import ensure_checkpoint_dir
@@ -49,18 +49,20 @@ def number_rows(
         .drop("_row_id")
         .checkpoint(eager=True)
     )
-    # One row per partition: the sizes and their running total are bounded by
-    # the partition count, so the offset table is safe to broadcast.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    # One count per partition: the list is bounded by the partition count, not
+    # the data, so it is gathered on the driver and the offsets go back as literals.
+    sizes = dict(numbered.groupBy("_part").count().collect())
+    offsets, running = {}, 0
+    for part in sorted(sizes):
+        offsets[part] = running
+        running += sizes[part]
+    if not offsets:
+        return numbered.drop("_part", "_local").withColumn(column, F.lit(None).cast("bigint"))
+    offset = F.element_at(
+        F.create_map(*[F.lit(x).cast("bigint") for kv in offsets.items() for x in kv]), F.col("_part")
     )
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(column, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_offset")
+    return numbered.withColumn(column, (F.lit(start) + offset + F.col("_local")).cast("bigint")).drop(
+        "_part", "_local"
     )
 
 
@@ -74,7 +76,16 @@ def assign_surrogate_keys(
 
     ``members`` holds one row per natural key. Keys follow binary text order
     of the key columns, NULLs first, and never depend on partitioning or reruns.
+
+    The members come from joins against the dimension, so they are
+    materialised once before numbering: the range partitioner's sampling pass
+    and the numbering then read the saved rows instead of joining twice, and
+    an empty set of members stops there.
     """
+    ensure_checkpoint_dir(members.sparkSession)
+    members = members.checkpoint(eager=True)
+    if members.isEmpty():
+        return members.withColumn(key_column, F.lit(None).cast("bigint"))
     order = [F.col(c).asc_nulls_first() for c in natural_key]
     return number_rows(members, order, key_column, start=current_max)
 

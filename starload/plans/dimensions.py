@@ -71,9 +71,7 @@ def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keys the catalogue's new product ids would get after the dimension's largest key."""
     src = SourceTables(spark, folder)
     dim = src.product_dim()
-    fresh = src.products().select("product_id").distinct().join(
-        dim.select("product_id").distinct(), "product_id", "left_anti"
-    )
+    fresh = src.products().select("product_id").distinct().join(dim.select("product_id"), "product_id", "left_anti")
     keyed = assign_surrogate_keys(fresh, ["product_id"], "product_pk", current_max_key(dim, "product_pk"))
     return keyed.select("product_id", "product_pk")
 

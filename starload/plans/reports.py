@@ -2,8 +2,9 @@
 
 Every report starts from the same load (:func:`~starload.plans.facts.loaded_star`)
 and aggregates with partial aggregation before the shuffle, so each shuffle
-carries at most one row per group and map task. Sums of measures are
-``DECIMAL(38,2)``; a sum over only NULLs is NULL.
+carries at most one row per group and map task. Reports by dimension
+attributes aggregate the fact per surrogate key before joining the dimension.
+Sums of measures are ``DECIMAL(38,2)``; a sum over only NULLs is NULL.
 """
 
 from __future__ import annotations
@@ -27,21 +28,45 @@ def _lines() -> Column:
     return F.count(F.lit(1)).alias("lines")
 
 
-def star(wh: Warehouse) -> DataFrame:
-    """The fact with the attributes of both dimensions; an unmatched key gives NULL attributes.
+def _dimension_rows(wh: Warehouse, dimension: str) -> DataFrame:
+    if dimension == "product":
+        return wh.table("dim_product").select(
+            F.col("product_pk").alias("product_fk"), "brand", "category", "subcategory"
+        )
+    # The payment dimension is a handful of pairs, broadcast behind a row check.
+    return broadcast_if_small(
+        wh.table("dim_payment").select(F.col("payment_pk").alias("payment_fk"), "payment", "loyalty_card")
+    )
 
-    Surrogate keys are unique in the loaded dimensions, so the joins never add
-    rows. The payment dimension is a handful of pairs and is broadcast behind a
-    row check; the product dimension is left to adaptive execution.
+
+def rollup_by_attributes(
+    wh: Warehouse,
+    dimension: str,
+    fact_keys: list[Column],
+    attributes: list[str],
+    sums: dict[str, str],
+) -> DataFrame:
+    """Fact measures summed per dimension attributes, pre-aggregated per surrogate key before the join.
+
+    The fact is first reduced to one row per (``fact_keys``, dimension key),
+    with partial aggregation before the shuffle, so the join to the dimension
+    sees one row per key instead of every fact line; a hot product costs one
+    row, not a tenth of the fact. Line counts and sums are then combined per
+    attribute value. Keys are unique in the loaded dimensions, and an
+    unmatched key gives NULL attributes. ``sums`` maps output names to fact
+    columns.
     """
+    key = "product_fk" if dimension == "product" else "payment_fk"
     fact = wh.table("fact_sales")
-    product = wh.table("dim_product").select(
-        F.col("product_pk").alias("product_fk"), "brand", "category", "subcategory"
+    per_key = fact.groupBy(*fact_keys, key).agg(
+        F.count(F.lit(1)).alias("_lines"), *[F.sum(c).alias(f"_{name}") for name, c in sums.items()]
     )
-    payment = broadcast_if_small(
-        wh.table("dim_payment").select(F.col("payment_pk").alias("payment_fk"), "payment", "loyalty_card")
+    joined = per_key.join(_dimension_rows(wh, dimension), key, "left")
+    outer = per_key.columns[: len(fact_keys)]
+    return joined.groupBy(*outer, *attributes).agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        *[F.sum(f"_{name}").cast(MONEY).alias(name) for name in sums],
     )
-    return fact.join(product, "product_fk", "left").join(payment, "payment_fk", "left")
 
 
 def month_of(c: str = "transactional_date_fk") -> Column:
@@ -62,26 +87,27 @@ def monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_brand_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, revenue and profit per stored brand value."""
-    rows = star(loaded_star(spark, folder, "brand"))
-    return rows.groupBy("brand").agg(_lines(), _money("total_price").alias("revenue"), _money("profit").alias("profit"))
+    wh = loaded_star(spark, folder, "brand")
+    return rollup_by_attributes(wh, "product", [], ["brand"], {"revenue": "total_price", "profit": "profit"})
 
 
 def payment_mix_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and revenue per month, payment method and loyalty flag."""
-    rows = star(loaded_star(spark, folder, "payment-mix"))
-    return rows.groupBy(month_of().alias("month"), "payment", "loyalty_card").agg(
-        _lines(), _money("total_price").alias("revenue")
+    wh = loaded_star(spark, folder, "payment-mix")
+    return rollup_by_attributes(
+        wh, "payment", [month_of().alias("month")], ["payment", "loyalty_card"], {"revenue": "total_price"}
     )
 
 
 def category_profit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, revenue, cost and profit per category and subcategory."""
-    rows = star(loaded_star(spark, folder, "category"))
-    return rows.groupBy("category", "subcategory").agg(
-        _lines(),
-        _money("total_price").alias("revenue"),
-        _money("total_cost").alias("cost"),
-        _money("profit").alias("profit"),
+    wh = loaded_star(spark, folder, "category")
+    return rollup_by_attributes(
+        wh,
+        "product",
+        [],
+        ["category", "subcategory"],
+        {"revenue": "total_price", "cost": "total_cost", "profit": "profit"},
     )
 
 

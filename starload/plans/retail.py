@@ -89,7 +89,7 @@ def new_product_rows(batch: DataFrame, dim_product: DataFrame) -> DataFrame:
     product_id. Known products are never updated.
     """
     chosen = choose_product_rows(batch)
-    fresh = chosen.join(dim_product.select("product_id").distinct(), "product_id", "left_anti")
+    fresh = chosen.join(dim_product.select("product_id"), "product_id", "left_anti")
     keyed = assign_surrogate_keys(
         clean_products(fresh), ["product_id"], "product_pk", current_max_key(dim_product, "product_pk")
     )
@@ -236,6 +236,13 @@ def stage(
 
 
 def _append_counted(wh: Warehouse, name: str, rows: DataFrame) -> int:
+    """Append ``rows`` to a table and return how many there were; nothing is written for none.
+
+    The new dimension rows come from saved (checkpointed) members, so the
+    emptiness test reads saved rows rather than recomputing the joins.
+    """
+    if rows.isEmpty():
+        return 0
     seen = Observation(f"append_{name}")
     wh.store.append(name, rows.observe(seen, F.count(F.lit(1)).alias("rows")))
     return int(seen.get["rows"])
