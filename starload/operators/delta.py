@@ -25,12 +25,18 @@ class LoadSpec:
     ``delta_column`` the column whose values only grow, ``delta_kind`` how that
     column's values compare ('timestamp' or 'text'), and ``columns`` the ordered
     column list copied to staging.
+
+    ``date_partition`` optionally names a date column by which a large source
+    is partitioned on storage, holding the date of ``delta_column``. The
+    extract then also keeps only partitions on or after the mark's date, so the
+    scan skips every older partition instead of opening its files.
     """
 
     name: str
     delta_column: str
     delta_kind: str
     columns: tuple[str, ...]
+    date_partition: str | None = None
 
     def validate(self, schema: T.StructType) -> None:
         """Raise ``LoadSpecError`` unless the spec fits the source schema."""
@@ -50,6 +56,11 @@ class LoadSpec:
             found.append(f"{self.name}: delta column {self.delta_column!r} not in the source")
         if self.delta_column not in self.columns:
             found.append(f"{self.name}: delta column {self.delta_column!r} is not extracted")
+        if self.date_partition is not None:
+            if self.delta_kind != "timestamp":
+                found.append(f"{self.name}: a date partition needs a timestamp delta column")
+            if self.date_partition not in names:
+                found.append(f"{self.name}: date partition {self.date_partition!r} not in the source")
         if self.delta_column in names and self.delta_kind in DELTA_KINDS:
             dtype = schema[self.delta_column].dataType
             wanted = (T.TimestampNTZType, T.TimestampType) if self.delta_kind == "timestamp" else (T.StringType,)
@@ -100,7 +111,10 @@ def delta_filter(df: DataFrame, spec: LoadSpec, mark: str | None) -> DataFrame:
     if mark is None:
         mark = mark_floor(spec.delta_kind)
     bound = typed_mark(F.lit(mark), spec.delta_kind)
-    return df.where(F.col(spec.delta_column) > bound).select(*spec.columns)
+    kept = df.where(F.col(spec.delta_column) > bound)
+    if spec.date_partition is not None:
+        kept = kept.where(F.col(spec.date_partition) >= F.to_date(bound))
+    return kept.select(*spec.columns)
 
 
 def extract_increment(source: DataFrame, spec: LoadSpec, mark: str | None) -> DataFrame:

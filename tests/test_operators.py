@@ -151,3 +151,16 @@ def test_unused_columns_are_not_read(spark, data_dir):
     plan = _plan(src.sales().select("payment", "loyalty_card").distinct())
     assert "ReadSchema: struct<payment:string,loyalty_card:string>" in plan
 
+
+
+def test_date_partitions_below_the_mark_are_not_read(spark, tmp_path):
+    rows = [(1, dt.datetime(2024, 1, 1, 10)), (2, dt.datetime(2024, 1, 2, 9)), (3, dt.datetime(2024, 1, 3, 8))]
+    df = spark.createDataFrame(rows, "transaction_id bigint, transactional_date timestamp_ntz")
+    path = str(tmp_path / "sales")
+    df.withColumn("sale_date", F.to_date("transactional_date")).write.partitionBy("sale_date").parquet(path)
+    source = spark.read.parquet(path)
+    spec = LoadSpec("s", "transactional_date", "timestamp", ("transaction_id", "transactional_date"), "sale_date")
+    assert spec.problems(source.schema) == []
+    got = delta_filter(source, spec, "2024-01-02 08:00:00")
+    assert sorted(r[0] for r in got.collect()) == [2, 3]
+    assert "PartitionFilters: [isnotnull(sale_date" in _plan(got)
