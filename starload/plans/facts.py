@@ -176,6 +176,29 @@ def duplicate_transactions_report_job(spark: SparkSession, folder: str) -> DataF
     )
 
 
+def fact_key_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per foreign key of the loaded fact: rows, NULL keys and keys that name no dimension row.
+
+    A load that looked its keys up in the dimensions as written leaves no
+    dangling key; a non-zero count points at a dimension rewritten or trimmed
+    after the fact was loaded. Each check is one left join on the key, with
+    the dimension's keys made distinct first so that it never adds rows.
+    """
+    wh = loaded_star(spark, folder, "integrity")
+    fact = wh.table("fact_sales")
+    out = None
+    for key, dimension, pk in (("product_fk", "dim_product", "product_pk"), ("payment_fk", "dim_payment", "payment_pk")):
+        known = wh.table(dimension).select(F.col(pk).alias(key)).distinct().withColumn("_known", F.lit(True))
+        checked = fact.select(key).join(known, key, "left").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(key).isNull()).alias("null_keys"),
+            F.count_if(F.col(key).isNotNull() & F.col("_known").isNull()).alias("dangling_keys"),
+        )
+        row = checked.select(F.lit(key).alias("key_column"), "rows", "null_keys", "dangling_keys")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 # DuckDB statements of the same results, used by the tests.
 LOOKUP_PRODUCT_KEY_SQL = (
     "SELECT s.*, k.product_fk FROM retail_sales s LEFT JOIN"
@@ -266,3 +289,12 @@ DUPLICATE_TRANSACTIONS_REPORT_SQL = (
     " bool_or(transactional_date IS NULL) AS has_null_date, coalesce(any_value(t.latest_tied), false) AS latest_tied"
     " FROM retail_sales s LEFT JOIN tied t USING (transaction_id) GROUP BY s.transaction_id HAVING count(*) > 1"
 )
+FACT_KEY_INTEGRITY_SQL = (
+    "WITH " + FULL_LOAD_CTES + " SELECT 'product_fk' AS key_column, count(*) AS rows,"
+    " count(*) FILTER (WHERE f.product_fk IS NULL) AS null_keys,"
+    " count(*) FILTER (WHERE f.product_fk IS NOT NULL AND NOT EXISTS"
+    " (SELECT 1 FROM f_dim_product d WHERE d.product_pk = f.product_fk)) AS dangling_keys FROM f_fact f"
+    " UNION ALL SELECT 'payment_fk', count(*), count(*) FILTER (WHERE f.payment_fk IS NULL),"
+    " count(*) FILTER (WHERE f.payment_fk IS NOT NULL AND NOT EXISTS"
+    " (SELECT 1 FROM f_dim_payment d WHERE d.payment_pk = f.payment_fk)) FROM f_fact f"
+)
