@@ -14,7 +14,7 @@ from starload.operators.dedup import first_per_key
 from starload.operators.keys import assign_surrogate_keys, current_max_key
 from starload.operators.lookups import except_distinct, new_members, payment_pairs
 from starload.plans.extraction import SPLIT_MARK
-from starload.plans.oracle import CLEAN_BRAND, CLEAN_NAME, DIM_PAYMENT_LOAD, DIM_PRODUCT_LOAD, fill
+from starload.plans.load_sql import CLEAN_BRAND, CLEAN_NAME, DIM_PAYMENT_LOAD, DIM_PRODUCT_LOAD, fill
 from starload.plans.retail import (
     SALES_SPEC,
     Warehouse,

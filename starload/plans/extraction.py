@@ -14,7 +14,7 @@ from starload import schemas
 from starload.functions.marks import mark_floor, mark_text, typed_mark
 from starload.operators.delta import LoadSpec, delta_filter, lookup_marks, max_delta, stored_mark
 from starload.operators.upsert import upsert
-from starload.plans.oracle import fill, MARK_TEXT
+from starload.plans.load_sql import fill, MARK_TEXT
 from starload.plans.retail import PRODUCT_SPEC, SALES_SPEC, Warehouse, stage
 from starload.sources.tables import SourceTables
 

@@ -14,7 +14,7 @@ from starload import schemas
 from starload.operators.lookups import lookup_payment_key, lookup_product_key
 from starload.operators.upsert import upsert
 from starload.plans.extraction import SPLIT_MARK
-from starload.plans.oracle import (
+from starload.plans.load_sql import (
     DIM_PAYMENT_LOAD,
     DIM_PRODUCT_LOAD,
     FACT_FROM_LATEST,

@@ -4,10 +4,11 @@ Each query module keeps the SQL of its own results beside its code; the pieces
 they share are here. They are templates for common table expressions: ``{p}``
 prefixes the names they define, so one statement can hold two loads, and the
 other fields name the relations they read. Templates are filled with
-:func:`fill`, not ``str.format``, because the regular expressions hold braces. Differences from Spark that the
-text allows for: DuckDB sorts NULLs last unless told otherwise, its
-``regexp_replace`` needs ``'g'`` to replace every match, and ``DECIMAL(18,2)``
-times an integer stays at 18 digits unless widened first.
+:func:`fill`, not ``str.format``, because the regular expressions hold braces.
+Differences from Spark that the text allows for: DuckDB sorts NULLs last
+unless told otherwise, its ``regexp_replace`` needs ``'g'`` to replace every
+match, and ``DECIMAL(18,2)`` times an integer stays at 18 digits unless
+widened first.
 """
 
 def fill(template: str, **values: str) -> str:

@@ -15,7 +15,7 @@ from starload.functions.text import (
     remove_tabs,
     strip_whitespace,
 )
-from starload.plans.oracle import fill, BRAND, CLEAN_BRAND, CLEAN_NAME, NO_TABS, STRIPPED, WITHOUT_GROUPS
+from starload.plans.load_sql import fill, BRAND, CLEAN_BRAND, CLEAN_NAME, NO_TABS, STRIPPED, WITHOUT_GROUPS
 from starload.sources.tables import SourceTables
 
 

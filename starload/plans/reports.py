@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.lookups import broadcast_if_small
 from starload.plans.facts import loaded_star
-from starload.plans.oracle import FULL_LOAD_CTES
+from starload.plans.load_sql import FULL_LOAD_CTES
 from starload.plans.retail import Warehouse
 
 MONEY = "decimal(38,2)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.measures import date_key, default_payment, sales_measures
 from starload.operators.dedup import key_recency_order
 from starload.operators.keys import number_rows
-from starload.plans.oracle import RECENCY_ORDER, SALES_COLUMNS
+from starload.plans.load_sql import RECENCY_ORDER, SALES_COLUMNS
 from starload.plans.retail import latest_sales
 from starload.sources.tables import SourceTables
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from oracle_compare import differences, rows_of_spark
+from duckdb_compare import differences, rows_of_spark
 from starload.plans.extraction import load_spec_validation_job
 from starload.plans.facts import load_fact_sales_job
 from starload.plans.reports import approx_distinct_customers_by_month_job

@@ -13,7 +13,7 @@ from starload.session import new_run_dir
 from starload.sources.tables import SourceTables
 from starload.streaming.sales_stream import run_sales_stream
 
-from oracle_compare import differences, rows_of_spark
+from duckdb_compare import differences, rows_of_spark
 
 
 def _split_sales(spark, folder: str, parts: int) -> str:
