@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.operators.lookups import lookup_payment_key, lookup_product_key
-from starload.operators.upsert import upsert
 from starload.plans.extraction import SPLIT_MARK
 from starload.plans.load_sql import (
     DIM_PAYMENT_LOAD,
@@ -116,7 +115,8 @@ def product_key_repair_job(spark: SparkSession, folder: str) -> DataFrame:
     """The fact loaded against the old product dimension, with missing product keys filled in afterwards.
 
     Only rows without a product key are looked up again, in the dimension as
-    extended later; they replace themselves through the keyed upsert.
+    extended later; they replace themselves through the keyed merge, which
+    rewrites only the buckets holding them.
     """
     src = SourceTables(spark, folder)
     wh = Warehouse.fresh(spark, "key-repair", dim_product=src.product_dim(), dim_payment=src.payment_dim())
@@ -128,7 +128,7 @@ def product_key_repair_job(spark: SparkSession, folder: str) -> DataFrame:
     missing = fact.where(F.col("product_fk").isNull()).drop("product_fk")
     repaired = lookup_product_key(missing, wh.table("dim_product")).select(*schemas.FACT_COLUMNS)
     wh.store.replace("staging_fact", repaired)
-    wh.store.replace("fact_sales", upsert(fact, wh.table("staging_fact"), "transaction_id"))
+    wh.merge_into_fact(wh.table("staging_fact"))
     return wh.table("fact_sales")
 
 

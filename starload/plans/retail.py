@@ -170,16 +170,25 @@ class LoadReport:
     steps: list[str] = field(default_factory=list)
 
 
+# Transaction ids per fact bucket. Ids grow with time, so an incremental load
+# touches only the newest buckets and the few older ones its corrections fall
+# in. A bucket holds at most this many rows, since ids are unique in the fact.
+FACT_BUCKET_WIDTH = 1 << 20
+
+
 class Warehouse:
     """The warehouse's tables in one :class:`TableStore` folder.
 
     A table that was never written reads as empty with its declared schema and
-    is created by its first write.
+    is created by its first write. The fact is a bucketed table: bucket ``b``
+    holds the transaction ids ``b * width`` to ``(b + 1) * width - 1``, and an
+    upsert rewrites only the buckets of the batch's ids.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_bucket_width: int = FACT_BUCKET_WIDTH):
         self.spark = spark
         self.store = TableStore(spark, root)
+        self.fact_bucket_width = fact_bucket_width
         ensure_checkpoint_dir(spark)
 
     @classmethod
@@ -190,9 +199,10 @@ class Warehouse:
         dim_product: DataFrame | None = None,
         dim_payment: DataFrame | None = None,
         marks: DataFrame | None = None,
+        fact_bucket_width: int = FACT_BUCKET_WIDTH,
     ) -> "Warehouse":
         """A warehouse seeded with dimensions and marks from earlier runs; missing tables start empty."""
-        wh = cls(spark, root)
+        wh = cls(spark, root, fact_bucket_width)
         seeds = {"dim_product": dim_product, "dim_payment": dim_payment, "load_marks": marks}
         for name, df in seeds.items():
             if df is not None:
@@ -205,8 +215,30 @@ class Warehouse:
         return cls.create(spark, new_run_dir(spark, purpose), **seeds)
 
     def table(self, name: str) -> DataFrame:
+        if name == "fact_sales":
+            return self.store.read_buckets(name, TABLE_SCHEMAS[name])
         return self.store.read(name, TABLE_SCHEMAS[name])
 
+    def fact_bucket(self, key: str = "transaction_id"):
+        """The fact bucket of a transaction id column, by integer division."""
+        return F.expr(f"{key} div {int(self.fact_bucket_width)}")
+
+    def merge_into_fact(self, batch: DataFrame) -> None:
+        """Upsert ``batch`` (one row per transaction_id) into the fact, rewriting only its buckets.
+
+        The touched buckets are listed from the batch alone: a known id lives in
+        the bucket its value names, so no scan of the fact is needed to find it.
+        The list holds one number per bucket, bounded by the fact's key range,
+        and picks which bucket folders are read; the merged buckets are written
+        as one new generation.
+        """
+        touched = {r[0] for r in batch.select(self.fact_bucket().alias("b")).distinct().collect()}
+        if not touched:
+            return
+        current = self.store.read_buckets("fact_sales", TABLE_SCHEMAS["fact_sales"], touched)
+        merged = upsert(current, batch, "transaction_id")
+        self.store.write_buckets("fact_sales", merged.withColumn("bucket", self.fact_bucket()))
+
     def mark(self, spec: LoadSpec) -> str | None:
         return stored_mark(self.table("load_marks"), spec.name, None)
 
@@ -263,13 +295,13 @@ def load_fact(wh: Warehouse, sales: DataFrame) -> int:
 
     The dimensions are read back from storage, so the lookups see the keys
     that were written rather than a recomputation of them. The batch is
-    written to ``staging_fact`` first and the upsert reads it from there, so
+    written to ``staging_fact`` first and the merge reads it from there, so
     the merge and any rerun see the same rows.
     """
     batch = fact_rows(sales, wh.table("dim_product"), wh.table("dim_payment"))
     seen = Observation("staging_fact")
     wh.store.replace("staging_fact", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
-    wh.store.replace("fact_sales", upsert(wh.table("fact_sales"), wh.table("staging_fact"), "transaction_id"))
+    wh.merge_into_fact(wh.table("staging_fact"))
     return int(seen.get["rows"])
 
 

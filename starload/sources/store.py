@@ -7,7 +7,13 @@ destroys it halfway. So every table is a folder of numbered segments:
 * ``append`` writes a new *add* segment holding only the new rows.
 
 A segment counts once Spark's job commit has written its ``_SUCCESS`` file, and
-a table is its newest committed base plus every committed add after it. A
+a table is its newest committed base plus every committed add after it.
+
+A large keyed table can instead be kept in *buckets*, folders that each hold a
+fixed range of its key. Every write is a new *generation* holding whole
+buckets, and a bucket's contents are its folder in the newest committed
+generation that has it. A merge then rewrites only the buckets its keys fall
+in, in one job, and leaves every other bucket where it is. A
 failed or interrupted write leaves an uncommitted segment that readers skip,
 so the previous contents stay readable and a rerun simply writes the next
 segment. One writer per table is assumed. Paths go through Hadoop's file
@@ -22,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _SEGMENT = re.compile(r"^(base|add)-(\d{8})$")
+_GENERATION = re.compile(r"^gen-(\d{8})$")
+_BUCKET = re.compile(r"^bucket=(-?\d+)$")
 
 
 class TableStore:
@@ -88,3 +96,54 @@ class TableStore:
         """Create an empty table on first use."""
         if not self.exists(name):
             self.replace(name, self.spark.createDataFrame([], schema))
+
+    # ------------------------------------------------------------ bucketed tables
+
+    def _generations(self, name: str) -> list[tuple[int, bool]]:
+        """``(number, committed)`` of every generation folder of a bucketed table, in order."""
+        folder = self._path(f"{self.root}/{name}")
+        if not self._fs.exists(folder):
+            return []
+        found = []
+        for status in self._fs.listStatus(folder):
+            m = _GENERATION.match(status.getPath().getName())
+            if status.isDirectory() and m:
+                done = self._fs.exists(self._path(f"{self.root}/{name}/{m.group(0)}/_SUCCESS"))
+                found.append((int(m.group(1)), done))
+        return sorted(found)
+
+    def live_buckets(self, name: str) -> dict[int, str]:
+        """Folder of every bucket's current contents: its folder in the newest committed generation."""
+        live: dict[int, str] = {}
+        for number, done in self._generations(name):
+            if not done:
+                continue
+            generation = f"{self.root}/{name}/gen-{number:08d}"
+            for status in self._fs.listStatus(self._path(generation)):
+                m = _BUCKET.match(status.getPath().getName())
+                if status.isDirectory() and m:
+                    live[int(m.group(1))] = f"{generation}/{m.group(0)}"
+        return live
+
+    def read_buckets(self, name: str, schema: T.StructType, buckets: set[int] | None = None) -> DataFrame:
+        """Current rows of a bucketed table, of all buckets or only the given ones."""
+        live = self.live_buckets(name)
+        paths = [path for b, path in sorted(live.items()) if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_buckets(self, name: str, df: DataFrame) -> None:
+        """Write whole buckets as a new generation; ``df`` names each row's bucket in ``bucket``.
+
+        Each bucket is written by one task, so it becomes one file per write;
+        buckets ``df`` does not hold keep their current contents.
+        """
+        generations = self._generations(name)
+        number = generations[-1][0] + 1 if generations else 1
+        (
+            df.repartition("bucket")
+            .write.mode("errorifexists")
+            .partitionBy("bucket")
+            .parquet(f"{self.root}/{name}/gen-{number:08d}")
+        )

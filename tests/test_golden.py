@@ -103,9 +103,14 @@ AFTER_RUN_2 = {
 }
 
 
-@pytest.fixture()
-def warehouse(spark):
-    return Warehouse.create(spark, new_run_dir(spark, "golden"))
+# Bucket widths: every id in one bucket, and two ids per bucket so that a load
+# touches some buckets and leaves others alone.
+WIDTHS = [1 << 20, 2]
+
+
+@pytest.fixture(params=WIDTHS)
+def warehouse(spark, request):
+    return Warehouse.create(spark, new_run_dir(spark, "golden"), fact_bucket_width=request.param)
 
 
 def marks(wh):
@@ -146,7 +151,7 @@ def test_restart_after_a_stop_ends_as_one_clean_run(spark, stop_after):
     run_load(clean, products(spark), sales(spark, 1))
     run_load(clean, products(spark), sales(spark, 2))
 
-    wh = Warehouse.create(spark, new_run_dir(spark, "stopped"))
+    wh = Warehouse.create(spark, new_run_dir(spark, "stopped"), fact_bucket_width=2)
     run_load(wh, products(spark), sales(spark, 1))
     run_load(wh, products(spark), sales(spark, 2), stop_after=stop_after)
     run_load(wh, products(spark), sales(spark, 2))
@@ -166,3 +171,16 @@ def test_mark_equal_and_null_dates_are_counted_in_staging(spark, warehouse):
     # The stop left the marks where they were.
     assert marks(wh)["sales"] == "2024-01-07 08:00:00"
     assert wh.table("staging_sales").where(F.col("transactional_date").isNull()).count() == 0
+
+
+def test_a_load_rewrites_only_the_buckets_of_its_ids(spark):
+    wh = Warehouse.create(spark, new_run_dir(spark, "buckets"), fact_bucket_width=2)
+    run_load(wh, products(spark), sales(spark, 1))
+    first = wh.store.live_buckets("fact_sales")
+    assert sorted(first) == [0, 1, 2]
+    run_load(wh, products(spark), sales(spark, 2))
+    second = wh.store.live_buckets("fact_sales")
+    # Run 2 brings ids 2 and 8: bucket 1 is rewritten, bucket 4 is new, 0 and 2 stay.
+    assert sorted(second) == [0, 1, 2, 4]
+    assert second[0] == first[0] and second[2] == first[2]
+    assert second[1] != first[1]
