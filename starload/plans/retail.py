@@ -174,6 +174,8 @@ class LoadReport:
 # touches only the newest buckets and the few older ones its corrections fall
 # in. A bucket holds at most this many rows, since ids are unique in the fact.
 FACT_BUCKET_WIDTH = 1 << 20
+# Upper bound on the files one bucket is split into by a single write.
+MAX_FILES_PER_BUCKET = 64
 
 
 class Warehouse:
@@ -237,7 +239,12 @@ class Warehouse:
             return
         current = self.store.read_buckets("fact_sales", TABLE_SCHEMAS["fact_sales"], touched)
         merged = upsert(current, batch, "transaction_id")
-        self.store.write_buckets("fact_sales", merged.withColumn("bucket", self.fact_bucket()))
+        # Few touched buckets are spread over several files each, up to the
+        # cluster's parallelism, so that a small load is not written by one task.
+        spread = max(1, min(self.spark.sparkContext.defaultParallelism // len(touched), MAX_FILES_PER_BUCKET))
+        self.store.write_buckets(
+            "fact_sales", merged.withColumn("bucket", self.fact_bucket()), spread, "transaction_id"
+        )
 
     def mark(self, spec: LoadSpec) -> str | None:
         return stored_mark(self.table("load_marks"), spec.name, None)

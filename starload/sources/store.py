@@ -25,6 +25,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SEGMENT = re.compile(r"^(base|add)-(\d{8})$")
@@ -133,16 +134,22 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write_buckets(self, name: str, df: DataFrame) -> None:
+    def write_buckets(self, name: str, df: DataFrame, files_per_bucket: int = 1, spread_key: str | None = None) -> None:
         """Write whole buckets as a new generation; ``df`` names each row's bucket in ``bucket``.
 
-        Each bucket is written by one task, so it becomes one file per write;
-        buckets ``df`` does not hold keep their current contents.
+        Rows are shuffled on their bucket so that each task writes few
+        buckets. A write that touches only a few buckets may spread each over
+        ``files_per_bucket`` tasks by a hash of ``spread_key``, so that it still
+        uses the whole cluster. Buckets ``df`` does not hold keep their current
+        contents.
         """
         generations = self._generations(name)
         number = generations[-1][0] + 1 if generations else 1
+        by = [F.col("bucket")]
+        if files_per_bucket > 1 and spread_key is not None:
+            by.append(F.pmod(F.xxhash64(spread_key), F.lit(files_per_bucket)))
         (
-            df.repartition("bucket")
+            df.repartition(*by)
             .write.mode("errorifexists")
             .partitionBy("bucket")
             .parquet(f"{self.root}/{name}/gen-{number:08d}")
