@@ -149,6 +149,31 @@ def sales_delta_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+def late_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale day at or before the stored sales mark, the source rows an incremental run skips.
+
+    The incremental extract takes only rows dated after the mark, so a row
+    that arrives dated at or before it (a late or corrected sale) is never
+    loaded until a full refresh. Counting those rows and their transaction ids
+    per day tells an operator when a full refresh is due. The date predicate
+    is a literal, so it reaches the scan and prunes date partitions; the
+    count is partially aggregated per day before the shuffle.
+    """
+    src = SourceTables(spark, folder)
+    mark = stored_mark(src.marks(), SALES_SPEC.name, None) or mark_floor("timestamp")
+    date = F.col("transactional_date")
+    return (
+        src.sales()
+        .where(date <= typed_mark(F.lit(mark), "timestamp"))
+        .groupBy(F.to_date(date).alias("sale_day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("transaction_id").alias("transactions"),
+        )
+    )
+
+
 # Configurations checked by the validation job: the two the load uses, then
 # three broken ones of the kinds a configuration error produces.
 CANDIDATE_SPECS = [
@@ -249,4 +274,9 @@ SALES_DELTA_AUDIT_SQL = (
     " WHEN transactional_date = mark THEN 'at_mark' WHEN transactional_date < mark THEN 'before_mark'"
     " ELSE 'loaded' END AS status, count(*) AS rows FROM retail_sales, m GROUP BY ALL"
 )
-
+LATE_SALES_REPORT_SQL = (
+    "WITH m AS (SELECT CAST(" + _stored("sales", "1900-01-01 00:00:00") + " AS TIMESTAMP) AS mark)"
+    " SELECT CAST(transactional_date AS DATE) AS sale_day, count(*) AS rows,"
+    " count(DISTINCT transaction_id) AS transactions"
+    " FROM retail_sales, m WHERE transactional_date <= mark GROUP BY ALL"
+)
