@@ -208,9 +208,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     )
     again = saved(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
 
+    # Windows of a cell start less than a window apart, so the first and the last cover all that any of them does.
     found = settled.where("repeated").select("cell", (F.col("part") * PART).alias("first"), (F.col("part") * PART + PART - 1).alias("last"))
     found = found.union(windows.join(again, "window").select("cell", F.col("offset").alias("first"), F.col("offset").alias("last")))
-    found = found.join(stretches.select("cell", "core", "hull"), "cell").drop("cell")
+    found = found.groupBy("cell").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    found = saved(found.join(stretches.select("cell", "core", "hull"), "cell").drop("cell"), "repeated-stretches")
     whole = cells.join(classes.where("repeated"), ["core", "hull"]).select("doc_id", "body", "at", "low", "high")
     edges = (
         cells.join(found, ["core", "hull"])
