@@ -9,8 +9,9 @@ remains is confirmed on the full shingle sets.
 
 Texts with the same shingle set are one class from the start, so a page copied
 a million times is compared once. Within a band, members are first compared
-with its lowest and highest member only. What this links needs no further
-comparison; only members still apart are then compared with the rest.
+with two of them only: the one that shares most bands with others, and one more.
+What this links needs no further comparison; only members still apart are then
+compared with the rest.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from starload.llm.scratch import saved
 
 #: Bands and minima per band. Texts with a similarity of 0.8 share no band once in 300,000 pairs.
 BANDS, ROWS = 32, 5
-#: How far below the asked similarity the estimate may lie: over five standard deviations.
-MARGIN = 0.21
+#: How far below the asked similarity the estimate may lie: four and a half standard deviations.
+MARGIN = 0.17
 _WORDS = BANDS * ROWS * 2 // 64
 _SIG = [f"sig{i}" for i in range(_WORDS)]
 _rng = np.random.default_rng(7)
@@ -103,16 +104,19 @@ def _estimate() -> F.Column:
     return (equal - 0.25) / 0.75
 
 
+def _may_match(percent: int) -> F.Column:
+    """Whether the set sizes and signatures of ``a`` and ``b`` allow the asked similarity."""
+    sizes = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    return (100 * sizes[0] >= percent * sizes[1]) & (_estimate() >= percent / 100 - MARGIN)
+
+
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose set sizes and signatures allow the asked similarity."""
     narrow = classes.select("rep", "n_shingles", *_SIG)
     return (
         pairs.join(narrow.alias("a"), F.col("a.rep") == F.col("a_id"))
         .join(narrow.alias("b"), F.col("b.rep") == F.col("b_id"))
-        .where(
-            (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-            & (_estimate() >= percent / 100 - MARGIN)
-        )
+        .where(_may_match(percent))
         .select("a_id", "b_id", _estimate().alias("estimate"))
     )
 
@@ -175,10 +179,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "shingle-classes",
     )
     bands = classes.select("rep", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("rep").alias("low"), F.max("rep").alias("high"), F.count("*").alias("size"))
-    shared = saved(bands.join(hubs.where("low < high"), "band"), "shared-bands")
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = saved(bands.join(sizes, "band"), "shared-bands")
+    # The original of many edited copies shares more bands than any copy does, which makes it the best centre.
+    reach = shared.groupBy("rep").agg(F.sum("size").alias("reach"))
+    hubs = (
+        shared.join(reach, "rep")
+        .groupBy("band")
+        .agg(F.max_by("rep", F.struct("reach", -F.col("rep"))).alias("centre"), F.min("rep").alias("low"), F.max("rep").alias("high"))
+        .select("band", F.array("centre", F.when(F.col("centre") == F.col("low"), F.col("high")).otherwise(F.col("low"))).alias("hubs"))
+    )
     stars = (
-        shared.select(F.explode(F.array("low", "high")).alias("hub"), "rep")
+        shared.join(saved(hubs, "band-centres"), "band")
+        .select("rep", F.explode("hubs").alias("hub"))
         .where("hub <> rep")
         .select(F.least("hub", "rep").alias("a_id"), F.greatest("hub", "rep").alias("b_id"))
         .distinct()
@@ -216,17 +229,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     main = parts.groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")
     )
-    split = saved(crowded.join(main.where("parts > 1"), "band"), "split-bands")
-    others = split.select("band", F.col("rep").alias("other"), F.col("component").alias("other_component"))
+    split = crowded.join(main.where("parts > 1"), "band").join(classes.select("rep", "n_shingles", *_SIG), "rep")
+    split = saved(split, "split-bands")
+    apart_now = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
     rest = (
-        split.where("component <> main")
-        .join(others, "band")
-        .where("component <> other_component")
-        .select(F.least("rep", "other").alias("a_id"), F.greatest("rep", "other").alias("b_id"))
+        split.where("component <> main").alias("a")
+        .join(split.alias("b"), apart_now & _may_match(percent))
+        .select(F.least("a.rep", "b.rep").alias("a_id"), F.greatest("a.rep", "b.rep").alias("b_id"))
         .distinct()
         .join(candidates.select("a_id", "b_id"), ["a_id", "b_id"], "left_anti")
     )
-    last = saved(_confirmed(_likely(rest, classes, percent).select("a_id", "b_id"), texts, words, percent), "confirmed-links")
+    last = saved(_confirmed(rest, texts, words, percent), "confirmed-links")
     if not last.isEmpty():
         groups = saved(components(links.union(last), "a_id", "b_id"), "groups")
 
