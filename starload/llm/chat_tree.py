@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.packing import byte_encoding, read_vocabulary
+from starload.llm.packing import byte_encoding, read_vocabulary, token_ids
 from starload.llm.scratch import saved
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -77,10 +77,10 @@ def _encoder(vocabulary):
             columns: dict[str, list] = {k: [] for k in ("ids", "loss_start", "loss_end", "at", "length")}
             for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 pieces = [TURN + escape(role) + TEXT, escape(text), END]
-                ids = [encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces]
+                ids = [token_ids(encoding, p) for p in pieces]
                 head, size = len(ids[0]), sum(map(len, ids))
                 trained = (head, head + len(ids[1])) if role == "assistant" else (0, 0)
-                row = np.concatenate(ids).astype("<u4").tobytes(), *trained, at, size
+                row = np.concatenate(ids).tobytes(), *trained, at, size
                 for column, value in zip(columns.values(), row, strict=True):
                     column.append(value)
                 at += size

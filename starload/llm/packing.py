@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 #: How the byte-level vocabulary splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Tokens that a task gathers before it packs them: 32 MB.
 BUFFER_TOKENS = 1 << 23
@@ -39,6 +40,11 @@ def byte_encoding(vocabulary: bytes):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoding, text: str) -> np.ndarray:
+    """A text's tokens as unsigned 32-bit little-endian numbers."""
+    return np.frombuffer(array("I", encoding.encode_ordinary(text)), np.uint32).astype("<u4", copy=False)
+
+
 def read_vocabulary(folder: str | None = None) -> bytes:
     """The rank file in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
@@ -129,8 +135,7 @@ def _packer(vocabulary, size: int, end_id: int):
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), np.uint32(end_id))
-                ids = ids.astype("<u4")
+                ids = np.append(token_ids(encoding, text.as_py() or ""), np.uint32(end_id))
                 pieces += [(doc_id, at, ids[at : at + size], len(ids)) for at in range(0, len(ids), size)]
                 held += len(ids)
                 if held >= BUFFER_TOKENS:
