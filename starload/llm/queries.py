@@ -44,7 +44,8 @@ def _place(span: Column) -> Column:
 
 def _span_columns(spans: Column, kinds: Sequence[str], base: Column) -> list[Column]:
     """Counts per kind, a digest of the ``base`` spans and a list of all ``spans``."""
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    found = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(found) - F.size(F.array_remove(found, k))).cast("long").alias(f"n_{k}") for k in kinds]
     digest = F.sha2(F.array_join(F.transform(base, _place), ","), 256)
     return [*counts, digest.alias("base_sha256"), F.array_join(F.transform(spans, _place), ",").alias("spans")]
 
