@@ -29,7 +29,7 @@ PATTERNS = {
     # Words with six digits or more, which may be identifiers of any form.
     "other": (r"[0-9]", r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){6})\S++"),
 }
-_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: Rounds of scoring patterns and instances.
 ROUNDS = 3
 #: Least score of an identifier found by its context, and least number of known values behind a pattern.
@@ -85,7 +85,9 @@ def _matches(kind: str, text: Column) -> Column:
 def _marks(rows: DataFrame) -> DataFrame:
     """All matches of all kinds with their positions and the words before and after them."""
     each = [_matches(kind, F.col("text")) for kind in PATTERNS]
-    found = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "body", F.explode(F.concat(*each)).alias("part"))
+    # The number must be given before the matches become rows, or each match would get its own.
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    found = numbered.select("row", "doc_id", "body", F.explode(F.concat(*each)).alias("part"))
     in_text = Window.partitionBy("row", "part.kind").orderBy("part.n")
     size = F.coalesce(F.length("part.value"), F.lit(0)).cast("long")
     return (
