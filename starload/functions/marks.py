@@ -34,9 +34,10 @@ def mark_text(c: Column | str, kind: str = "timestamp") -> Column:
     c = F.col(c) if isinstance(c, str) else c
     if kind == "text":
         return c.cast("string")
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(c, "SSSSSS")
-    return F.when(fraction == "000000", base).otherwise(F.concat(base, F.lit("."), fraction))
+    # The cast reads a timestamp without zone as it is; formatting functions would first move it to the session's zone.
+    text = c.cast("timestamp_ntz").cast("string")
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(text.contains("."), F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)).otherwise(text)
 
 
 def mark_text_value(value) -> str | None:

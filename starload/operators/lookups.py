@@ -10,21 +10,6 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import default_payment
 
-# A junk dimension above this many rows is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after proving the frame holds at most ``max_rows`` rows.
-
-    The probe reads at most ``max_rows + 1`` rows. Beyond the bound the plain
-    frame is returned and Spark chooses the join (sort-merge, or a broadcast when
-    adaptive execution measures the side as small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def payment_pairs(sales: DataFrame) -> DataFrame:
     """Distinct (payment, loyalty_card) pairs with a missing payment read as cash.
@@ -81,15 +66,13 @@ def lookup_payment_key(
     """Attach the payment key of (coalesce(payment, 'cash'), loyalty_card).
 
     With ``null_safe=False`` loyalty compares with plain equality, so a NULL
-    loyalty flag never matches. The junk dimension is broadcast behind a row
-    check, so the hot payment values cause no skew.
+    loyalty flag never matches. Spark broadcasts the dimension if its stored
+    size is small, as a junk dimension's is; then hot payment values cause no skew.
     """
-    dim = broadcast_if_small(
-        dim_payment.select(
-            F.col("payment").alias("_dim_payment"),
-            F.col("loyalty_card").alias("_dim_loyalty"),
-            F.col("payment_pk").alias(out),
-        )
+    dim = dim_payment.select(
+        F.col("payment").alias("_dim_payment"),
+        F.col("loyalty_card").alias("_dim_loyalty"),
+        F.col("payment_pk").alias(out),
     )
     loyalty_match = (
         F.col("loyalty_card").eqNullSafe(F.col("_dim_loyalty"))

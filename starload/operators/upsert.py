@@ -1,10 +1,9 @@
 """Keyed merges of a batch into a table, and what a merge changed.
 
 The target keeps only keys the batch does not bring, and the batch rows are
-added whole. An incremental batch is usually far smaller than the target, so
-its keys are broadcast when a row check proves them few: the target is then
-filtered where it is read, with no shuffle of the target at all. Beyond the
-bound both sides are shuffled once on the key.
+added whole. Spark chooses the join by the sizes of both sides: the keys of a small
+batch are broadcast, so the target is not shuffled; else both sides are shuffled
+once on the key.
 """
 
 from __future__ import annotations
@@ -15,12 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.lookups import broadcast_if_small
-
-# Batch keys up to this many rows are broadcast to the anti-join; eight-byte
-# ids make that at most a few hundred megabytes of hash table per executor.
-BATCH_KEY_LIMIT = 20_000_000
-
 
 def upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Insert the batch's new keys and replace every column of the keys it already holds.
@@ -29,8 +22,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> Dat
     deleted. ``batch`` must hold one row per key.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    batch_keys = broadcast_if_small(batch.select(*keys), BATCH_KEY_LIMIT)
-    kept = target.join(batch_keys, keys, "left_anti")
+    kept = target.join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.operators.lookups import broadcast_if_small
 from starload.plans.facts import loaded_star
 from starload.plans.load_sql import FULL_LOAD_CTES
 from starload.plans.retail import Warehouse
@@ -33,10 +32,7 @@ def _dimension_rows(wh: Warehouse, dimension: str) -> DataFrame:
         return wh.table("dim_product").select(
             F.col("product_pk").alias("product_fk"), "brand", "category", "subcategory"
         )
-    # The payment dimension is a handful of pairs, broadcast behind a row check.
-    return broadcast_if_small(
-        wh.table("dim_payment").select(F.col("payment_pk").alias("payment_fk"), "payment", "loyalty_card")
-    )
+    return wh.table("dim_payment").select(F.col("payment_pk").alias("payment_fk"), "payment", "loyalty_card")
 
 
 def rollup_by_attributes(

@@ -237,6 +237,8 @@ class Warehouse:
         touched = {r[0] for r in batch.select(self.fact_bucket().alias("b")).distinct().collect()}
         if not touched:
             return
+        if None in touched:
+            raise ValueError("a sale has no transaction_id; nothing was loaded into the fact")
         current = self.store.read_buckets("fact_sales", TABLE_SCHEMAS["fact_sales"], touched)
         merged = upsert(current, batch, "transaction_id")
         # Few touched buckets are spread over several files each, up to the

@@ -36,10 +36,12 @@ from starload.sources.tables import SourceTables
 
 def apply_sales_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of source sales into the payment dimension and the fact."""
-    fresh = latest_sales(batch.where(F.col("transactional_date").isNotNull()))
+    dated = batch.where(F.col("transactional_date").isNotNull())
+    # Superseded rows count too: a pair that only they hold gets a key, as in the batch load.
+    extend_payment_dimension(wh, dated)
+    fresh = latest_sales(dated)
     wh.store.replace("stream_batch", fresh)
     fresh = wh.table("stream_batch")
-    extend_payment_dimension(wh, fresh)
     known = wh.table("latest_sales")
     rivals = known.join(fresh.select("transaction_id"), "transaction_id", "left_semi")
     wh.store.replace("stream_winners", latest_sales(rivals.unionByName(fresh)))
@@ -95,5 +97,6 @@ def sales_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
     src = SourceTables(spark, folder)
     wh = Warehouse.fresh(spark, "stream", dim_product=src.product_dim(), dim_payment=src.payment_dim())
     extend_product_dimension(wh, src.products())
-    run_sales_stream(spark, folder, wh, new_run_dir(spark, "stream-checkpoint"), file_glob="retail_sales.parquet")
+    # Braces make the path a pattern, which may name a single file as well as a folder of part files.
+    run_sales_stream(spark, f"{folder}/{{retail_sales.parquet}}", wh, new_run_dir(spark, "stream-checkpoint"))
     return wh.table("fact_sales")

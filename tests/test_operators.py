@@ -12,7 +12,7 @@ from starload.functions.marks import mark_text, mark_text_value, typed_mark
 from starload.operators.dedup import latest_per_key
 from starload.operators.delta import LoadSpec, delta_filter, max_delta
 from starload.operators.keys import number_rows
-from starload.operators.lookups import broadcast_if_small, except_distinct, new_members
+from starload.operators.lookups import except_distinct, new_members
 from starload.operators.upsert import change_log, upsert
 from starload.plans.retail import PRODUCT_SPEC, SALES_SPEC, fact_rows
 from starload.sources.tables import SourceTables
@@ -107,10 +107,21 @@ def test_load_spec_reports_every_problem():
     assert wrong_kind.problems(schemas.PRODUCTS)
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(5)
-    assert "broadcast" in str(broadcast_if_small(small, max_rows=5)._jdf.queryExecution().logical()).lower()
-    assert broadcast_if_small(small, max_rows=4) is small
+def test_mark_text_ignores_the_session_time_zone(spark):
+    values = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 30, 0, 250000)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.createDataFrame([(v.isoformat(sep=" "),) for v in values], "t string")
+        got = [r[0] for r in times.select(mark_text(F.col("t").cast("timestamp_ntz"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [mark_text_value(v) for v in values] == ["2024-03-10 02:30:00", "2024-03-10 02:30:00.250000"]
+
+
+def test_upsert_plan_gathers_nothing_in_one_task(spark):
+    rows = spark.createDataFrame([(1, "a")], "id long, v string")
+    assert "GlobalLimit" not in upsert(rows, rows, "id")._jdf.queryExecution().toString()
 
 
 def test_measures_are_exact_and_null_propagating(spark):

@@ -11,7 +11,7 @@ from starload.plans.facts import load_fact_sales_job
 from starload.plans.retail import Warehouse, extend_product_dimension
 from starload.session import new_run_dir
 from starload.sources.tables import SourceTables
-from starload.streaming.sales_stream import run_sales_stream
+from starload.streaming.sales_stream import run_sales_stream, sales_stream_load_job
 
 from duckdb_compare import differences, rows_of_spark
 
@@ -42,6 +42,21 @@ def _without_payment_key(df):
     return rows_of_spark(df.drop("payment_fk"))
 
 
+def test_stream_of_a_table_stored_as_a_folder_equals_the_batch_load(spark, data_dir):
+    """Keys included, with a made-up payment that only a superseded sale has."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = SourceTables(spark, f"{data_dir}/sf0.001")
+    sales = src.sales()
+    old = sales.where("transactional_date IS NOT NULL").orderBy("transaction_id").limit(1)
+    old = old.withColumn("transactional_date", F.lit("2000-01-01").cast("timestamp_ntz")).withColumn("payment", F.lit("barter"))
+    sales.unionByName(old).repartition(3).write.parquet(f"{folder}/retail_sales.parquet")
+    for name in ("retail_products", "load_marks", "product_dim", "payment_dim"):
+        os.symlink(f"{data_dir}/sf0.001/{name}.parquet", f"{folder}/{name}.parquet")
+    expected = rows_of_spark(load_fact_sales_job(spark, folder))
+    assert expected
+    assert differences(rows_of_spark(sales_stream_load_job(spark, folder)), expected) == []
+
+
 def test_stream_in_small_batches_and_after_restart_equals_the_batch_load(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     files = _split_sales(spark, folder, 3)
