@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -24,6 +25,12 @@ from pyspark.sql import DataFrame
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The text of the vocabulary's only special token. Its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space too long for the split's backtracking, which fails at a million characters.
+LONG_RUN = 100_000
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{{LONG_RUN},}}+")
 #: Tokens that a task gathers before it packs them: 32 MB.
 BUFFER_TOKENS = 1 << 23
 _SCHEMA = pa.schema(
@@ -33,16 +40,28 @@ _SCHEMA = pa.schema(
 
 
 def byte_encoding(vocabulary: bytes):
-    """The tokenizer of a rank file's contents. Special tokens in a text are ordinary text."""
+    """The tokenizer of a rank file's contents."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines()) if token}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_ids(encoding, text: str) -> np.ndarray:
-    """A text's tokens as unsigned 32-bit little-endian numbers."""
-    return np.frombuffer(array("I", encoding.encode_ordinary(text)), np.uint32).astype("<u4", copy=False)
+    """A text's tokens as unsigned 32-bit little-endian numbers; ``END_OF_TEXT`` in it is one token."""
+    ids = array("I")
+    for n, part in enumerate(text.split(END_OF_TEXT)):
+        if n:
+            ids.append(encoding.eot_token)
+        at = 0
+        for run in _LONG_SPACE.finditer(part) if len(part) >= LONG_RUN else ():
+            # The split leaves a run's last character to the word after it, and takes the rest whole.
+            end = run.end() - (run.end() < len(part))
+            ids.extend(encoding.encode_ordinary(part[at : run.start()]))
+            ids.extend(encoding.encode_ordinary(part[run.start() : end]))
+            at = end
+        ids.extend(encoding.encode_ordinary(part[at:]))
+    return np.frombuffer(ids, np.uint32).astype("<u4", copy=False)
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
