@@ -119,7 +119,8 @@ def _by_context(marks: DataFrame) -> DataFrame:
         seeds.union(others).select("kind", "value", sides).where("length(pattern) > 2").distinct(), "context-graph"
     )
     size = edges.groupBy("pattern").agg(F.countDistinct("value").alias("size"))
-    scores = edges.where("kind <> 'other'").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+    certain = saved(edges.where("kind <> 'other'").select("value", "kind").distinct(), "context-seeds")
+    scores = certain.withColumn("score", F.lit(1.0))
     for _ in range(ROUNDS):
         patterns = (
             edges.select("pattern", "value").distinct().join(scores, "value")
@@ -128,13 +129,16 @@ def _by_context(marks: DataFrame) -> DataFrame:
             .where(F.col("mass") >= SUPPORT)
             .select("pattern", "kind", (F.col("mass") / (F.col("size") + 1)).alias("trust"))
         )
-        found = (
+        # Many patterns make a score round to 1. Its logarithm, the doubt, still tells the surer kind.
+        found = saved(
             edges.where("kind = 'other'").select("pattern", "value").join(patterns, "pattern")
-            .groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("score"))
+            .groupBy("value", "kind").agg(F.sum(F.log1p(-F.col("trust"))).alias("doubt"))
+            .withColumn("score", 1 - F.exp("doubt")),
+            "context-scores",
         )
-        scores = saved(scores.where("score = 1").union(found.where("score < 1")), "context-scores")
-    best = scores.where((F.col("score") >= TRUST) & (F.col("score") < 1))
-    best = best.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("found_kind"))
+        # A known value may also stand among the others; it counts once.
+        scores = certain.withColumn("score", F.lit(1.0)).union(found.join(certain, ["value", "kind"], "left_anti").drop("doubt"))
+    best = found.where(F.col("score") >= TRUST).groupBy("value").agg(F.min_by("kind", F.struct("doubt", "kind")).alias("found_kind"))
     return others.join(best, "value").select("doc_id", "body", F.col("found_kind").alias("kind"), "start", "end")
 
 
