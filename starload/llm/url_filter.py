@@ -2,7 +2,7 @@
 
 Listed rules decide first. For all other pages the host name is split into words
 ("cheappills" into "cheap pills"): the split whose words are together the most
-likely, by how often each occurs in the addresses and titles of all pages. A
+likely, by how often each occurs in the addresses and texts of all pages. A
 naive Bayes model then scores the words of host and path. It learns from the
 pages whose host holds a listed unwanted word, and so also finds the words that
 such hosts like to use beside them.
@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,10 @@ from starload.llm.scratch import saved
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "poker", "spam", "viagra", "warez", "xxx")
 #: Longest host label that names allow, and longest word looked for in it.
 LABEL, WORD = 63, 20
-#: The model keeps one weight per bucket of word hashes, which bounds its size.
-BUCKETS = 1 << 15
+#: What is no text in a page: comments, scripts, styles, tags and character references.
+MARKUP = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1|</?[a-z!?][^>]*+>|&#?[a-z0-9]++;"
+#: What a word adds to its count on either side, so that a word seen on one side only has a finite weight.
+PRIOR = 0.01
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -87,12 +88,11 @@ def split_label(label: str, costs: dict[str, float], unknown: float) -> list[str
 
 
 def _word_counts(pages: DataFrame) -> DataFrame:
-    """How many distinct titles and hyphenated addresses hold each word: ``word``, ``n``."""
-    title = F.regexp_extract(F.col("html"), r"(?i)<title[^>]*+>([^<]{0,1000}+)", 1)
-    titles = pages.select(title.alias("text"))
+    """How many pages and distinct hyphenated addresses hold each word: ``word``, ``n``."""
+    bodies = pages.select(F.regexp_replace("html", MARKUP, " ").alias("text"))
     names = pages.where(F.col("host").contains("-")).select(F.col("host").alias("text"))
     paths = pages.select(F.regexp_replace("path", "[0-9]++", "0").alias("text"))
-    texts = titles.union(names).union(paths).distinct()
+    texts = bodies.union(names.union(paths).distinct())
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]++"))).alias("word"))
     return words.where(F.length("word").between(1, WORD)).groupBy("word").agg(F.count("*").alias("n"))
 
@@ -129,25 +129,20 @@ def host_words(pages: DataFrame) -> DataFrame:
     return parts.join(words, "part").groupBy("host").agg(F.flatten(F.transform(ordered, lambda x: x["words"])).alias("words"))
 
 
-def _weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
-    """Log-odds of every bucket of words, and of a page without words, for being unwanted."""
-    sums = tokens.groupBy("unwanted").agg(F.count("*").alias("n")).collect()
-    pages = np.ones(2)
-    for row in sums:
-        pages[int(row.unwanted)] += row.n
-    counts = np.full((2, BUCKETS), 0.01)
-    by_bucket = tokens.select("unwanted", F.explode("buckets").alias("bucket")).groupBy("unwanted", "bucket").count()
-    for row in by_bucket.collect():
-        counts[int(row.unwanted), row.bucket] += row["count"]
-    odds = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    return odds, float(np.log(pages[1] / pages[0]))
+def _weights(words: DataFrame) -> DataFrame:
+    """Log-odds of every word for being on an unwanted page: ``word``, ``weight``."""
+    on = [F.count_if(F.col("unwanted") == side).alias(name) for side, name in ((False, "good"), (True, "bad"))]
+    counts = saved(words.groupBy("word").agg(*on), "word-counts")
+    good, bad, n = counts.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0)), F.count("*")).first()
+    shares = (F.col("bad") + PRIOR) / (bad + PRIOR * n + PRIOR), (F.col("good") + PRIOR) / (good + PRIOR * n + PRIOR)
+    return counts.select("word", (F.log(shares[0]) - F.log(shares[1])).alias("weight"))
 
 
 def judged_pages(pages: DataFrame, rules: Sequence[UrlRule], unwanted: Sequence[str] = UNWANTED) -> DataFrame:
     """Allow or block every page.
 
-    ``pages`` needs ``page_id``, ``url`` and ``html``, of which only the title is
-    read, for its words. Returns ``page_id``, ``host``, ``path``, ``rule`` (the
+    ``pages`` needs ``page_id``, ``url`` and ``html``, whose words only help to
+    split host names. Returns ``page_id``, ``host``, ``path``, ``rule`` (the
     longest listed rule that fits, or NULL), ``verdict`` (the rule's, else the
     model's), ``words`` (of the host) and ``score`` (log-odds of being unwanted).
     A NULL address or one without ``://`` has an empty host and path and is
@@ -163,19 +158,19 @@ def judged_pages(pages: DataFrame, rules: Sequence[UrlRule], unwanted: Sequence[
         parts.drop("html")
         .join(words, "host", "left")
         .select(
-            "page_id", "host", "path", host_tokens.alias("words"),
-            F.transform(tokens, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")).alias("buckets"),
+            F.monotonically_increasing_id().alias("row"), "page_id", "host", "path", host_tokens.alias("words"), tokens.alias("tokens"),
             F.arrays_overlap(host_tokens, F.array(*map(F.lit, unwanted))).alias("unwanted"),
         ),
         "page-words",
     )
-    odds, start = _weights(judged)
-
-    @F.pandas_udf("double")
-    def score(buckets):
-        return buckets.map(lambda b: start + float(odds[b].sum()))
+    each = judged.select("row", "unwanted", F.explode("tokens").alias("word"))
+    bad, good = judged.agg(F.count_if("unwanted"), F.count_if(~F.col("unwanted"))).first()
+    # Added in a fixed order, so that a page's score doesn't depend on how rows are dealt.
+    total = F.aggregate(F.array_sort(F.collect_list("weight")), F.lit(0.0), lambda a, b: a + b)
+    sums = each.join(_weights(each), "word").groupBy("row").agg(total.alias("sum"))
+    score = F.lit(math.log((bad + 1) / (good + 1))) + F.coalesce("sum", F.lit(0.0))
 
     verdict = F.coalesce(first_rule(rules, lambda r: r.verdict), F.when(F.col("score") > 0, "block").otherwise("allow"))
-    return judged.withColumn("score", score("buckets")).select(
+    return judged.join(sums, "row", "left").withColumn("score", score).select(
         "page_id", "host", "path", first_rule(rules, lambda r: r.name).alias("rule"), verdict.alias("verdict"), "words", "score"
     )

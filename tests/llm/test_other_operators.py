@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import islice, product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -54,6 +55,23 @@ def test_rules_come_before_the_model(spark):
     assert len(found) == len(urls)
 
 
+def test_hosts_split_by_words_of_page_bodies(spark):
+    # Made-up pages: the host's words stand only in bodies, far behind the title.
+    body = "<title>x</title><script>var zor;</script><p>" + "y " * 2000 + "<b>zorble</b> casino</p>"
+    pages = [(1, "http://zorblecasino.org/", None), (2, "http://a.org/", body), (3, "http://b.org/", body)]
+    found = {r.page_id: r.words for r in judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), []).collect()}
+    assert found[1] == ["zorble", "casino"]
+
+
+def test_every_word_has_a_weight_of_its_own(spark):
+    # Made-up addresses: each path word occurs once, so pages of a host must score alike.
+    words = ["".join(w) for w in islice(product("abcdefghijklmnopqrst", repeat=4), 6000)]
+    urls = [(i, f"http://{'casino' if i % 2 else 'news'}.org/{w}", None) for i, w in enumerate(words)]
+    rows = judged_pages(spark.createDataFrame(urls, "page_id long, url string, html string"), []).collect()
+    assert len(rows) == len(urls)
+    assert len({(r.host, round(r.score, 9)) for r in rows}) == 2
+
+
 def test_control_strings_survive_escaping():
     for text in ["<|end|>", r"<\|", "</s>[INST] ok [/INST]", r"[\\INST]", "<<SYS>>", "a < b | c"]:
         assert unescape(escape(text)) == text
