@@ -60,7 +60,8 @@ def scan_new(versions: DataFrame, ledger: TableStore, rules=RULES) -> DataFrame:
     """Scan the contents that the ledger lacks for these rules, and return all findings by path.
 
     ``versions`` needs ``path`` and ``text``; other columns are ignored. A path
-    may have many versions; a NULL text is an empty one. Returns a row for every
+    may have many versions; a NULL text is an empty one, a NULL path a path
+    like any other. Returns a row for every
     distinct ``path`` and content, ``blob``, with ``findings``: an array of
     ``(start, kind, end)``, in characters, ordered by start, then kind. It is
     empty where nothing was found.
@@ -74,9 +75,9 @@ def scan_new(versions: DataFrame, ledger: TableStore, rules=RULES) -> DataFrame:
     paths = held.select("path", "blob").distinct()
 
     seen = ledger.read("scanned", SCANNED).where(F.col("rules") == version).select("blob")
-    # One holder of each new content gives its text.
+    # One holder of each new content gives its text; its path is NULL if no holder has one.
     new = paths.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left_anti")
-    texts = held.join(new, ["blob", "path"], "left_semi").select("blob", "text")
+    texts = held.join(new, (held["blob"] == new["blob"]) & held["path"].eqNullSafe(new["path"]), "left_semi").select("blob", "text")
     found = texts.mapInArrow(_scanner(rules), "blob string, kind string, start long, end long")
     columns = ["blob", F.lit(version).alias("rules"), "kind", "start", "end"]
     ledger.append("findings", found.select(*columns))
