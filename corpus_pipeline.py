@@ -8,6 +8,7 @@ reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.llm.decontaminate import without_benchmark
 from starload.llm.near_dedup import near_duplicates
@@ -24,9 +25,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the first document of every group of near-duplicates.
+
+    Rows with the same id and text are one document. Different texts with the
+    same id, or with none, are documents of their own; those without come last.
+    """
+    order = [F.asc_nulls_last("doc_id"), F.asc("_hash")]
+    single = docs.withColumn("_hash", F.sha2("text", 256)).dropDuplicates(["doc_id", "_hash"])
+    # Numbers follow the order of the ids, and are saved because another run could deal them differently.
+    numbered = single.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+    numbered = saved(numbered.drop("_hash"), "numbered-documents")
+    kept = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).where("kept")
+    return numbered.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
