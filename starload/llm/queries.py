@@ -17,10 +17,13 @@ from starload.llm.decontaminate import benchmark_matches
 from starload.llm.near_dedup import near_duplicates
 from starload.llm.packing import packed_sequences
 from starload.llm.personal_data import KINDS, with_personal_data
+from starload.llm.prefix_tokens import prefix_token_counts
 from starload.llm.quality import fit_quality, quality_scores
 from starload.llm.repeated_spans import without_repeats
 from starload.llm.secret_ledger import scan_new
+from starload.llm.token_alignment import aligned_tokens
 from starload.llm.url_filter import UrlRule, judged_pages
+from starload.llm.vector_clusters import clustered_vectors
 from starload.llm.vector_search import nearest_vectors
 from starload.session import new_run_dir
 from starload.sources.store import TableStore
@@ -133,3 +136,23 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove all passages of 400 bytes and more that occur more than once, and report what is left."""
     cut = without_repeats(table(spark, folder, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    counted = prefix_token_counts(table(spark, folder, "documents"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every document; the digest covers all groups."""
+    aligned = aligned_tokens(table(spark, folder, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the vectors after ten rounds, with a digest of each final centroid."""
+    found = clustered_vectors(table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
