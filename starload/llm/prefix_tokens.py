@@ -17,8 +17,10 @@ import base64
 import re
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,15 @@ from starload.llm.hashing import chunks
 from starload.llm.packing import END_OF_TEXT, SPLIT, read_vocabulary
 
 _WORDS = regex.compile(SPLIT)
+#: All characters below these are assigned.
+_HIGH = re.compile("[\u0378-\U0010ffff]")
 _SPACES = regex.compile(r"\s{2,}+")
 #: Contractions are words of their own only when complete: two characters of them are two words.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
-#: Words and token pairs that a task remembers. Beyond these numbers it starts afresh, with the same results.
-KNOWN_WORDS, KNOWN_PAIRS, KNOWN_LENGTH = 1 << 18, 1 << 19, 40
+#: Words and token pairs that a task remembers. Beyond these numbers it forgets the oldest, with the same results.
+KNOWN_WORDS, KNOWN_PAIRS, KNOWN_LENGTH = 1 << 17, 1 << 18, 40
 #: Stands for the token before a word's first one.
-_START = (1 << 31) - 1
+_START = (1 << 16) - 1
 
 
 @lru_cache(maxsize=1)
@@ -50,7 +54,7 @@ def _unassigned() -> re.Pattern:
 
 def has_unassigned(text: str) -> bool:
     """Whether a text holds characters that libraries may split differently."""
-    return not text.isascii() and _unassigned().search(text) is not None
+    return not text.isascii() and _HIGH.search(text) is not None and _unassigned().search(text) is not None
 
 
 def split_words(text: str) -> list[str]:
@@ -76,7 +80,8 @@ class PrefixCounter:
             self._endings.add_word(token.decode("latin-1"), (len(token), rank))
         self._endings.make_automaton()
         self._follows: dict[int, bool] = {}
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def merged(self, word: bytes) -> list[bytes]:
         """The tokens of a short word, by merging the lowest-ranked pair until none is left."""
@@ -95,33 +100,38 @@ class PrefixCounter:
         first, second = self._tokens[before], self._tokens[token]
         return self.merged(first + second) == ([first, second] if first else [second])
 
-    def _solve(self, word: str) -> np.ndarray:
+    def _solve(self, word: str) -> bytes:
         data = word.encode()
-        counts, last = [0], [_START]
+        counts, last, follows, done = [0], [_START], self._follows, -1
         for end, (size, token) in self._endings.iter(data.decode("latin-1")):
-            if end + 1 < len(last):
+            if end == done:
                 continue
-            pair = last[end + 1 - size] << 32 | token
-            fits = self._follows.get(pair)
+            start = end + 1 - size
+            pair = last[start] << 16 | token
+            fits = follows.get(pair)
             if fits is None:
-                if len(self._follows) >= KNOWN_PAIRS:
-                    self._follows.clear()
-                fits = self._follows[pair] = self._stays_apart(last[end + 1 - size], token)
+                if len(follows) >= KNOWN_PAIRS:
+                    follows.clear()
+                fits = follows[pair] = self._stays_apart(last[start], token)
             if fits:
-                counts.append(counts[end + 1 - size] + 1)
+                counts.append(counts[start] + 1)
                 last.append(token)
+                done = end
         if word in _CONTRACTIONS:
             counts[2] = 2
-        found = np.array(counts[1:], np.int32)
-        return found if len(data) == len(word) else found[np.cumsum([len(c.encode()) for c in word]) - 1]
+        if len(data) > len(word):
+            ends = accumulate(len(c.encode()) for c in word)
+            return array("i", [counts[end] for end in ends]).tobytes()
+        return array("i", counts[1:]).tobytes()
 
-    def _word(self, word: str) -> np.ndarray:
+    def _word(self, word: str) -> bytes:
+        """A word's counts as 32-bit numbers, which join faster and take less room than arrays."""
         known = self._known.get(word)
         if known is None:
-            known = self._solve(word)
+            known = self._older.get(word) or self._solve(word)
             if len(word) <= KNOWN_LENGTH:
                 if len(self._known) >= KNOWN_WORDS:
-                    self._known.clear()
+                    self._older, self._known = self._known, {}
                 self._known[word] = known
         return known
 
@@ -130,15 +140,15 @@ class PrefixCounter:
         if not text:
             return np.zeros(0, np.int32)
         words = [self._word(w) for w in split_words(text)]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        counts = np.concatenate(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
+        counts = np.frombuffer(bytearray().join(words), np.int32)
         totals = counts[np.cumsum(sizes) - 1]
         counts += np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
         # White space before a word gives its last character to that word, but a prefix that ends there keeps it.
         for run in _SPACES.finditer(text):
             if run.end() < len(text):
                 before = counts[run.start() - 1] if run.start() else 0
-                counts[run.end() - 1] = before + self._word(run.group())[-1]
+                counts[run.end() - 1] = before + np.frombuffer(self._word(run.group()), np.int32)[-1]
         return counts
 
     def counts(self, text: str) -> np.ndarray:
@@ -158,11 +168,15 @@ class PrefixCounter:
         return np.concatenate(out)
 
 
+#: A worker keeps what it knows from one task to the next.
+_shared_counter = lru_cache(maxsize=1)(PrefixCounter)
+
+
 def _counter(vocabulary):
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("counts", pa.list_(pa.int32()))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(vocabulary.value)
+        counter = _shared_counter(vocabulary.value)
         for batch in batches:
             data = [t or b"" for t in batch.column(1).to_pylist()]
             for lo, hi in chunks(data):

@@ -7,7 +7,7 @@ start from which of another, for example when a model gets a new tokenizer.
 
 Inside a task all work is on Arrow columns. A block of documents is one pair of
 list columns. Their flattened values, the parent of each value and sums that
-restart with each document give a place ``(document, end)`` per token, and a hash
+restart with each document give the document and end of every token, and a hash
 join on these places gives the links. Each block counts its own id pairs, Spark
 adds up the counts, and every block gets back those of its own pairs.
 """
@@ -31,10 +31,12 @@ from starload.llm.scratch import saved
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text bytes that are aligned at once, unless a single text is longer.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 _IDS = pa.list_(pa.int32())
+#: Both vocabularies have fewer than 65,536 ids. Tables keep them in 16 bits, read as signed numbers by Spark.
+_SHORT = pa.list_(pa.int16())
 _PAIRS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
-_BLOCK_SCHEMA = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("a", _IDS), ("b", _IDS), ("pairs", _PAIRS)])
+_BLOCK_SCHEMA = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("a", _SHORT), ("b", _SHORT), ("pairs", _PAIRS)])
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -80,13 +82,25 @@ class PieceTokens:
         return pa.array(self._model.encode(texts, num_threads=1), _IDS)
 
 
+def _narrowed(ids: pa.ListArray) -> pa.ListArray:
+    """Ids in the form that tables keep."""
+    return pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.uint16()).view(pa.int16()))
+
+
+def _widened(ids: pa.ListArray) -> pa.ListArray:
+    """Ids as read from a table."""
+    sizes = np.concatenate([[0], np.cumsum(ids.value_lengths())])
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), ids.flatten().view(pa.uint16()).cast(pa.int32()))
+
+
 def _ends(ids: pa.ListArray, sizes: pa.Array, side: str) -> pa.Table:
-    """The tokens of a list column: document, end within the document in bytes, and id."""
+    """The tokens of a list column: where each ends, as document and byte in one number, and its id."""
     flat, parents = ids.flatten(), pc.list_parent_indices(ids)
     upto = pc.cumulative_sum(sizes.take(flat))
     # What the documents before this one add up to is taken off again, so that sums restart.
     before = pa.concat_arrays([pa.array([0], pa.int64()), upto]).take(ids.offsets.slice(0, len(ids)))
-    return pa.table({"doc": parents, "end": pc.subtract(upto, before.take(parents)), side: flat})
+    ends = pc.subtract(upto, before.take(parents))
+    return pa.table({"place": pc.bit_wise_or(pc.shift_left(parents.cast(pa.int64()), 32), ends), side: flat})
 
 
 def links(a: pa.ListArray, b: pa.ListArray, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Table:
@@ -95,13 +109,11 @@ def links(a: pa.ListArray, b: pa.ListArray, a_sizes: pa.Array, b_sizes: pa.Array
     Both sides must cover the same bytes in every document. The last two columns
     tell whether this link is the last one of its token.
     """
-    both = _ends(a, a_sizes, "a").join(
-        _ends(b, b_sizes, "b"), ["doc", "end"], join_type="full outer", use_threads=False
-    )
-    both = both.sort_by([("doc", "ascending"), ("end", "ascending")]).combine_chunks()
+    both = _ends(a, a_sizes, "a").join(_ends(b, b_sizes, "b"), "place", join_type="full outer", use_threads=False)
+    both = both.sort_by("place")
     return pa.table(
         {
-            "doc": both["doc"],
+            "doc": pc.shift_right(both["place"], 32),
             "a": pc.fill_null_backward(both["a"]),
             "b": pc.fill_null_backward(both["b"]),
             "a_ends": pc.is_valid(both["a"]),
@@ -148,8 +160,8 @@ def _encoder(ranks, description, model):
                     [
                         pa.array(np.full(hi - lo, block)),
                         batch.column(0).slice(lo, hi - lo),
-                        a,
-                        b,
+                        _narrowed(a),
+                        _narrowed(b),
                         pa.ListArray.from_arrays(offsets, pairs).cast(_PAIRS),
                     ],
                     schema=_BLOCK_SCHEMA,
@@ -168,7 +180,7 @@ def _joined(ids: pa.Array, ends: pa.Array, group_ends: pa.Array) -> pa.Array:
 
 def _describer(a_sizes: pa.Array, b_sizes: pa.Array, schema: pa.Schema):
     def describe(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        a, b = (docs[c].combine_chunks() for c in "ab")
+        a, b = (_widened(docs[c].combine_chunks()) for c in "ab")
         found = links(a, b, a_sizes, b_sizes)
         doc, ours, theirs, a_ends, b_ends = (found[c].combine_chunks() for c in ("doc", "a", "b", "a_ends", "b_ends"))
         cuts = pc.and_(a_ends, b_ends)
@@ -227,7 +239,7 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     encoded = saved(
         source.mapInArrow(
             _encoder(send(ranks), send(description), send(model)),
-            "block long, doc_id long, a array<int>, b array<int>, pairs array<struct<a: int, b: int, n: long>>",
+            "block long, doc_id long, a array<short>, b array<short>, pairs array<struct<a: int, b: int, n: long>>",
         ),
         "token-blocks",
     )
