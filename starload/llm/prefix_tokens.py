@@ -168,8 +168,10 @@ class PrefixCounter:
         return np.concatenate(out)
 
 
-#: A worker keeps what it knows from one task to the next.
-_shared_counter = lru_cache(maxsize=1)(PrefixCounter)
+@lru_cache(maxsize=1)
+def _shared_counter(vocabulary: bytes) -> PrefixCounter:
+    """A worker process keeps what it knows from one task to the next."""
+    return PrefixCounter(vocabulary)
 
 
 def _counter(vocabulary):
