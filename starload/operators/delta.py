@@ -10,7 +10,13 @@ from pyspark.sql import types as T
 
 from starload.functions.marks import mark_floor, mark_text, typed_mark
 
-DELTA_KINDS = ("timestamp", "text")
+# Column types each kind of delta column may have.
+DELTA_TYPES = {
+    "timestamp": (T.TimestampNTZType, T.TimestampType),
+    "text": (T.StringType,),
+    "number": (T.ByteType, T.ShortType, T.IntegerType, T.LongType),
+    "date": (T.DateType,),
+}
 
 
 class LoadSpecError(ValueError):
@@ -23,8 +29,8 @@ class LoadSpec:
 
     ``name`` is the key of the table's mark in the load state table,
     ``delta_column`` the column whose values only grow, ``delta_kind`` how that
-    column's values compare ('timestamp' or 'text'), and ``columns`` the ordered
-    column list copied to staging.
+    column's values compare (a key of ``DELTA_TYPES``), and ``columns`` the ordered
+    column list copied to staging. ``first_mark`` holds until a run has saved one.
 
     ``date_partition`` optionally names a date column by which a large source
     is partitioned on storage, holding the date of ``delta_column``. The
@@ -37,6 +43,7 @@ class LoadSpec:
     delta_kind: str
     columns: tuple[str, ...]
     date_partition: str | None = None
+    first_mark: str | None = None
 
     def validate(self, schema: T.StructType) -> None:
         """Raise ``LoadSpecError`` unless the spec fits the source schema."""
@@ -47,7 +54,7 @@ class LoadSpec:
         """Every reason the spec does not fit the source schema; empty when it does."""
         found = []
         names = set(schema.fieldNames())
-        if self.delta_kind not in DELTA_KINDS:
+        if self.delta_kind not in DELTA_TYPES:
             found.append(f"{self.name}: unknown delta kind {self.delta_kind!r}")
         missing = [c for c in self.columns if c not in names]
         if missing:
@@ -61,10 +68,9 @@ class LoadSpec:
                 found.append(f"{self.name}: a date partition needs a timestamp delta column")
             if self.date_partition not in names:
                 found.append(f"{self.name}: date partition {self.date_partition!r} not in the source")
-        if self.delta_column in names and self.delta_kind in DELTA_KINDS:
+        if self.delta_column in names and self.delta_kind in DELTA_TYPES:
             dtype = schema[self.delta_column].dataType
-            wanted = (T.TimestampNTZType, T.TimestampType) if self.delta_kind == "timestamp" else (T.StringType,)
-            if not isinstance(dtype, wanted):
+            if not isinstance(dtype, DELTA_TYPES[self.delta_kind]):
                 found.append(
                     f"{self.name}: delta column {self.delta_column!r} is {dtype.simpleString()}, "
                     f"not a {self.delta_kind}"
@@ -106,10 +112,12 @@ def delta_filter(df: DataFrame, spec: LoadSpec, mark: str | None) -> DataFrame:
 
     A NULL delta value never passes. A timestamp mark keeps its microseconds.
     Text compares by code point, so fixed-width ids are needed for numeric order.
-    ``mark=None`` means the floor of the delta kind.
+    ``mark=None`` means the floor of the delta kind, or every value if it has none.
     """
     if mark is None:
         mark = mark_floor(spec.delta_kind)
+    if mark is None:
+        return df.where(F.col(spec.delta_column).isNotNull()).select(*spec.columns)
     bound = typed_mark(F.lit(mark), spec.delta_kind)
     kept = df.where(F.col(spec.delta_column) > bound)
     if spec.date_partition is not None:

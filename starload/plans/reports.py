@@ -1,7 +1,7 @@
 """Star-schema reports over the loaded fact and its dimensions.
 
-Every report starts from the same load (:func:`~starload.plans.facts.loaded_star`)
-and aggregates with partial aggregation before the shuffle, so each shuffle
+Every report is a function of a loaded warehouse, whose stored tables it reads. Each
+one aggregates with partial aggregation before the shuffle, so each shuffle
 carries at most one row per group and map task. Reports by dimension
 attributes aggregate the fact per surrogate key before joining the dimension.
 Sums of measures are ``DECIMAL(38,2)``; a sum over only NULLs is NULL.
@@ -9,7 +9,7 @@ Sums of measures are ``DECIMAL(38,2)``; a sum over only NULLs is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.plans.facts import loaded_star
@@ -69,9 +69,9 @@ def month_of(c: str = "transactional_date_fk") -> Column:
     return (F.col(c) / 100).cast("int")
 
 
-def monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue(wh: Warehouse) -> DataFrame:
     """Lines, units, revenue, cost and profit of the fact per yyyymm month."""
-    fact = loaded_star(spark, folder, "monthly").table("fact_sales")
+    fact = wh.table("fact_sales")
     return fact.groupBy(month_of().alias("month")).agg(
         _lines(),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -81,23 +81,20 @@ def monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def revenue_by_brand_job(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_brand(wh: Warehouse) -> DataFrame:
     """Lines, revenue and profit per stored brand value."""
-    wh = loaded_star(spark, folder, "brand")
     return rollup_by_attributes(wh, "product", [], ["brand"], {"revenue": "total_price", "profit": "profit"})
 
 
-def payment_mix_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+def payment_mix_by_month(wh: Warehouse) -> DataFrame:
     """Lines and revenue per month, payment method and loyalty flag."""
-    wh = loaded_star(spark, folder, "payment-mix")
     return rollup_by_attributes(
         wh, "payment", [month_of().alias("month")], ["payment", "loyalty_card"], {"revenue": "total_price"}
     )
 
 
-def category_profit_job(spark: SparkSession, folder: str) -> DataFrame:
+def category_profit(wh: Warehouse) -> DataFrame:
     """Lines, revenue, cost and profit per category and subcategory."""
-    wh = loaded_star(spark, folder, "category")
     return rollup_by_attributes(
         wh,
         "product",
@@ -107,21 +104,21 @@ def category_profit_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue(wh: Warehouse) -> DataFrame:
     """Lines, revenue and profit per date key with sales."""
-    fact = loaded_star(spark, folder, "daily").table("fact_sales")
+    fact = wh.table("fact_sales")
     return fact.groupBy("transactional_date_fk").agg(
         _lines(), _money("total_price").alias("revenue"), _money("profit").alias("profit")
     )
 
 
-def top_products_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_by_revenue(wh: Warehouse) -> DataFrame:
     """The ten products with the highest revenue per calendar year, ties to the smaller id.
 
     The ranking window keeps ten rows per year and plans a partial top-10
     before its shuffle, so a year with many products still moves little data.
     """
-    fact = loaded_star(spark, folder, "top-products").table("fact_sales")
+    fact = wh.table("fact_sales")
     per_product = (
         fact.where(F.col("product_id").isNotNull())
         .groupBy((F.col("transactional_date_fk") / 10000).cast("int").alias("year"), "product_id")
@@ -136,13 +133,13 @@ def top_products_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_customers_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+def top_customers_by_revenue(wh: Warehouse) -> DataFrame:
     """The twenty customers with the greatest revenue, ties to the smaller id.
 
     ``orderBy().limit(20)`` plans as a top-k that keeps twenty rows per task,
     so only those reach the final ranking.
     """
-    fact = loaded_star(spark, folder, "top-customers").table("fact_sales")
+    fact = wh.table("fact_sales")
     order = [F.col("revenue").desc(), F.col("customer_id").asc()]
     top = (
         fact.where(F.col("customer_id").isNotNull())
@@ -157,9 +154,9 @@ def top_customers_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def returns_by_product_job(spark: SparkSession, folder: str) -> DataFrame:
+def returns_by_product(wh: Warehouse) -> DataFrame:
     """Return lines, returned units and refunded value per product, from lines with negative quantity."""
-    fact = loaded_star(spark, folder, "returns").table("fact_sales")
+    fact = wh.table("fact_sales")
     return (
         fact.where(F.col("quantity") < 0)
         .groupBy("product_id")
@@ -171,27 +168,152 @@ def returns_by_product_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hourly_sales_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_sales_profile(wh: Warehouse) -> DataFrame:
     """Lines and revenue per weekday (1 = Monday) and hour of the day."""
-    fact = loaded_star(spark, folder, "hourly").table("fact_sales")
+    fact = wh.table("fact_sales")
     return fact.groupBy(
         (F.weekday("transactional_date") + 1).cast("int").alias("weekday"),
         F.hour("transactional_date").cast("int").alias("hour"),
     ).agg(_lines(), _money("total_price").alias("revenue"))
 
 
-def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_customers_by_month(wh: Warehouse) -> DataFrame:
     """Estimated distinct known customers per month, by HyperLogLog++ with a 1% relative standard error.
 
     The sketch keeps a fixed few kilobytes per month and merges across tasks,
     so a month with a hot customer or billions of rows costs no more memory.
     """
-    fact = loaded_star(spark, folder, "approx-customers").table("fact_sales")
+    fact = wh.table("fact_sales")
     return fact.groupBy(month_of().alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd=0.01).cast("double").alias("customers")
     )
 
 
+def customer_cohort_retention(wh: Warehouse) -> DataFrame:
+    """Per month of first purchase and month since: how many customers buy again, and what they spend.
+
+    A purchase has a known customer and a quantity above 0. Purchases are first
+    reduced to one row per customer and month, so the search for each customer's
+    first month sees at most one row per calendar month, however much they buy.
+    """
+    month = F.trunc("transactional_date", "month")
+    monthly = (
+        wh.table("fact_sales")
+        .where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
+        .groupBy("customer_id", month.alias("month"))
+        .agg(F.sum("total_price").alias("spent"))
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    later = F.months_between("month", "first").cast("int")
+    cohorts = (
+        monthly.withColumn("first", first)
+        .groupBy((F.year("first") * 100 + F.month("first")).alias("cohort_month"), later.alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("customers"), _money("spent").alias("revenue"))
+    )
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_later",
+        "cohort_size",
+        "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        "revenue",
+    )
+
+
+# The reports of the sales dashboard, by the name of the table that stores each.
+DASHBOARD = {
+    report.__name__: report
+    for report in (
+        monthly_revenue,
+        revenue_by_brand,
+        payment_mix_by_month,
+        category_profit,
+        daily_revenue,
+        top_products_by_revenue,
+        top_customers_by_revenue,
+        returns_by_product,
+        hourly_sales_profile,
+        approx_distinct_customers_by_month,
+    )
+}
+
+
+def refresh_dashboard(wh: Warehouse) -> dict[str, int]:
+    """Make every dashboard report from the stored tables and store it under its name; return the rows of each.
+
+    A report replaces the one of an earlier refresh only once it is written whole.
+    """
+    rows = {}
+    for name, report in DASHBOARD.items():
+        seen = Observation(name)
+        wh.store.replace(name, report(wh).observe(seen, F.count(F.lit(1)).alias("rows")))
+        rows[name] = int(seen.get["rows"])
+    return rows
+
+
+def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each dashboard report after one load and one refresh."""
+    wh = loaded_star(spark, folder, "dashboard")
+    return spark.createDataFrame(list(refresh_dashboard(wh).items()), "report string, rows bigint")
+
+
+def monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`monthly_revenue` of a warehouse loaded from the source tables."""
+    return monthly_revenue(loaded_star(spark, folder, "report"))
+
+
+def revenue_by_brand_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`revenue_by_brand` of a warehouse loaded from the source tables."""
+    return revenue_by_brand(loaded_star(spark, folder, "report"))
+
+
+def payment_mix_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`payment_mix_by_month` of a warehouse loaded from the source tables."""
+    return payment_mix_by_month(loaded_star(spark, folder, "report"))
+
+
+def category_profit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`category_profit` of a warehouse loaded from the source tables."""
+    return category_profit(loaded_star(spark, folder, "report"))
+
+
+def daily_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`daily_revenue` of a warehouse loaded from the source tables."""
+    return daily_revenue(loaded_star(spark, folder, "report"))
+
+
+def top_products_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`top_products_by_revenue` of a warehouse loaded from the source tables."""
+    return top_products_by_revenue(loaded_star(spark, folder, "report"))
+
+
+def top_customers_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`top_customers_by_revenue` of a warehouse loaded from the source tables."""
+    return top_customers_by_revenue(loaded_star(spark, folder, "report"))
+
+
+def returns_by_product_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`returns_by_product` of a warehouse loaded from the source tables."""
+    return returns_by_product(loaded_star(spark, folder, "report"))
+
+
+def hourly_sales_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`hourly_sales_profile` of a warehouse loaded from the source tables."""
+    return hourly_sales_profile(loaded_star(spark, folder, "report"))
+
+
+def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`approx_distinct_customers_by_month` of a warehouse loaded from the source tables."""
+    return approx_distinct_customers_by_month(loaded_star(spark, folder, "report"))
+
+
+def customer_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`customer_cohort_retention` of a warehouse loaded from the source tables."""
+    return customer_cohort_retention(loaded_star(spark, folder, "report"))
+
+
 # DuckDB statements of the same results, used by the tests.
 _STAR = (
     "WITH " + FULL_LOAD_CTES + ", star AS (SELECT f.*, p.brand, p.category, p.subcategory, y.payment,"
@@ -243,3 +365,14 @@ HOURLY_SALES_PROFILE_SQL = (
     " CAST(hour(transactional_date) AS INTEGER) AS hour, count(*) AS lines,"
     " CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue FROM star GROUP BY 1, 2"
 )
+CUSTOMER_COHORT_RETENTION_SQL = (
+    _STAR + ", bought AS (SELECT customer_id, date_trunc('month', transactional_date) AS month, total_price FROM star"
+    " WHERE customer_id IS NOT NULL AND quantity > 0),"
+    " cohort AS (SELECT customer_id, min(month) AS first FROM bought GROUP BY customer_id),"
+    " sizes AS (SELECT first, count(*) AS cohort_size FROM cohort GROUP BY first)"
+    " SELECT CAST(year(first) * 100 + month(first) AS INTEGER) AS cohort_month,"
+    " CAST(date_diff('month', first, month) AS INTEGER) AS months_later, any_value(cohort_size) AS cohort_size,"
+    " count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / any_value(cohort_size) AS retention,"
+    " CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue"
+    " FROM bought JOIN cohort USING (customer_id) JOIN sizes USING (first) GROUP BY first, month"
+)

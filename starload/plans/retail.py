@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
@@ -49,12 +49,18 @@ TABLE_SCHEMAS = {
     "dim_product": schemas.DIM_PRODUCT,
     "dim_payment": schemas.DIM_PAYMENT,
     "fact_sales": schemas.FACT_SALES,
-    "load_marks": schemas.LOAD_MARKS,
+    "dim_date": schemas.DIM_DATE,
+    "mark_history": schemas.MARK_HISTORY,
+    "staging_web_fact": schemas.FACT_WEB_SALES,
+    "fact_web_sales": schemas.FACT_WEB_SALES,
     "latest_sales": schemas.SALES,
     "stream_batch": schemas.SALES,
     "stream_winners": schemas.SALES,
 }
 
+# Facts kept in buckets of transaction ids.
+FACTS = ("fact_sales", "fact_web_sales")
+
 STEPS = ("staging", "dimensions", "fact", "marks")
 
 
@@ -74,11 +80,11 @@ def choose_product_rows(products: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(products: DataFrame) -> DataFrame:
-    """Products as the dimension stores them: cleaned name and the brand split out."""
+def clean_products(products: DataFrame, *more: str) -> DataFrame:
+    """Products as the dimension stores them: cleaned name and the brand split out, then ``more`` columns."""
     name, brand = clean_product_name("product_name")
     return products.select(
-        "product_id", name.alias("product_name"), "category", "subcategory", brand.alias("brand")
+        "product_id", name.alias("product_name"), "category", "subcategory", brand.alias("brand"), *more
     )
 
 
@@ -110,8 +116,8 @@ def latest_sales(sales: DataFrame) -> DataFrame:
     return latest_per_key(sales.select(*schemas.SALES_COLUMNS), "transaction_id", "transactional_date")
 
 
-def project_fact(keyed_sales: DataFrame) -> DataFrame:
-    """The fourteen fact columns from key-resolved sales; payment and loyalty are dropped."""
+def project_fact(keyed_sales: DataFrame, *more: str) -> DataFrame:
+    """The fourteen fact columns from key-resolved sales, then ``more``; payment and loyalty are dropped."""
     measures = sales_measures()
     return keyed_sales.select(
         "transaction_id",
@@ -128,6 +134,7 @@ def project_fact(keyed_sales: DataFrame) -> DataFrame:
         measures["total_price"].alias("total_price"),
         measures["total_cost"].alias("total_cost"),
         measures["profit"].alias("profit"),
+        *more,
     )
 
 
@@ -182,8 +189,9 @@ class Warehouse:
     """The warehouse's tables in one :class:`TableStore` folder.
 
     A table that was never written reads as empty with its declared schema and
-    is created by its first write. The fact is a bucketed table: bucket ``b``
-    holds the transaction ids ``b * width`` to ``(b + 1) * width - 1``, and an
+    is created by its first write; tables without one read as they were written.
+    Marks are only ever added to ``mark_history``, and ``load_marks`` is the newest
+    one of each table. A fact is a bucketed table: bucket ``b`` holds the transaction ids ``b * width`` to ``(b + 1) * width - 1``, and an
     upsert rewrites only the buckets of the batch's ids.
     """
 
@@ -205,10 +213,12 @@ class Warehouse:
     ) -> "Warehouse":
         """A warehouse seeded with dimensions and marks from earlier runs; missing tables start empty."""
         wh = cls(spark, root, fact_bucket_width)
-        seeds = {"dim_product": dim_product, "dim_payment": dim_payment, "load_marks": marks}
-        for name, df in seeds.items():
+        for name, df in {"dim_product": dim_product, "dim_payment": dim_payment}.items():
             if df is not None:
                 wh.store.replace(name, df.select(*TABLE_SCHEMAS[name].fieldNames()))
+        if marks is not None:
+            # What earlier runs left counts as run 0.
+            wh.store.append("mark_history", _history_rows(marks, 0, 0))
         return wh
 
     @classmethod
@@ -217,16 +227,21 @@ class Warehouse:
         return cls.create(spark, new_run_dir(spark, purpose), **seeds)
 
     def table(self, name: str) -> DataFrame:
-        if name == "fact_sales":
+        if name == "load_marks":
+            return marks_after(self.table("mark_history"))
+        if name in FACTS:
             return self.store.read_buckets(name, TABLE_SCHEMAS[name])
-        return self.store.read(name, TABLE_SCHEMAS[name])
+        return self.store.read(name, TABLE_SCHEMAS.get(name))
 
     def fact_bucket(self, key: str = "transaction_id"):
         """The fact bucket of a transaction id column, by integer division."""
         return F.expr(f"{key} div {int(self.fact_bucket_width)}")
 
-    def merge_into_fact(self, batch: DataFrame) -> None:
-        """Upsert ``batch`` (one row per transaction_id) into the fact, rewriting only its buckets.
+    def merge_into_fact(self, batch: DataFrame, fact: str = "fact_sales", stays: Column | None = None) -> None:
+        """Upsert ``batch`` (one row per transaction_id) into a fact, rewriting only its buckets.
+
+        Where ``stays`` holds for a stored row ``old`` and the incoming row ``new``
+        of its transaction, the stored row is kept; by default it never is.
 
         The touched buckets are listed from the batch alone: a known id lives in
         the bucket its value names, so no scan of the fact is needed to find it.
@@ -239,17 +254,20 @@ class Warehouse:
             return
         if None in touched:
             raise ValueError("a sale has no transaction_id; nothing was loaded into the fact")
-        current = self.store.read_buckets("fact_sales", TABLE_SCHEMAS["fact_sales"], touched)
+        current = self.store.read_buckets(fact, TABLE_SCHEMAS[fact], touched)
+        if stays is not None:
+            same = F.col("old.transaction_id") == F.col("new.transaction_id")
+            batch = batch.alias("new").join(current.alias("old"), same & stays, "left_anti")
         merged = upsert(current, batch, "transaction_id")
         # Few touched buckets are spread over several files each, up to the
         # cluster's parallelism, so that a small load is not written by one task.
         spread = max(1, min(self.spark.sparkContext.defaultParallelism // len(touched), MAX_FILES_PER_BUCKET))
         self.store.write_buckets(
-            "fact_sales", merged.withColumn("bucket", self.fact_bucket()), spread, "transaction_id"
+            fact, merged.withColumn("bucket", self.fact_bucket()), spread, "transaction_id"
         )
 
     def mark(self, spec: LoadSpec) -> str | None:
-        return stored_mark(self.table("load_marks"), spec.name, None)
+        return stored_mark(self.table("load_marks"), spec.name, spec.first_mark)
 
 
 def stage(
@@ -314,12 +332,48 @@ def load_fact(wh: Warehouse, sales: DataFrame) -> int:
     return int(seen.get["rows"])
 
 
-def save_marks(wh: Warehouse, new_marks: dict[str, str]) -> None:
-    """Insert or replace the given marks; other tables' marks stay."""
+def marks_after(history: DataFrame, run: int | None = None) -> DataFrame:
+    """The marks in force after a run, by default the last one: ``table_name, last_load_id``."""
+    upto = history if run is None else history.where(F.col("run") <= run)
+    newest = upto.groupBy("table_name").agg(F.max_by("last_load_id", "run").alias("last_load_id"))
+    return newest.where(F.col("last_load_id").isNotNull())
+
+
+def _history_rows(marks: DataFrame, run: int, not_before: int) -> DataFrame:
+    """Marks as saved by ``run`` now, or at ``not_before`` (microseconds) if the clock was set back since."""
+    now = F.greatest(F.unix_micros(F.current_timestamp()), F.lit(not_before).cast("bigint"))
+    return marks.coalesce(1).select(
+        "table_name", F.lit(run).cast("int").alias("run"), "last_load_id", F.timestamp_micros(now).alias("saved_at")
+    )
+
+
+def save_marks(wh: Warehouse, new_marks: dict[str, str | None], run: int | None = None) -> None:
+    """Add the given marks to the history, which puts them in force; other tables' marks stay.
+
+    ``run`` numbers the run that saves them, by default one more than the last
+    run that saved any. A mark of None takes a table's mark away.
+    """
     if not new_marks:
         return
+    last = wh.table("mark_history").agg(F.max("run").alias("run"), F.max(F.unix_micros("saved_at")).alias("time")).first()
+    if run is None:
+        run = (last.run or 0) + 1
+    elif last.run is not None and run <= last.run:
+        raise ValueError(f"run {run} can't save marks after run {last.run} did")
     rows = wh.spark.createDataFrame(sorted(new_marks.items()), schemas.LOAD_MARKS)
-    wh.store.replace("load_marks", upsert(wh.table("load_marks"), rows, "table_name"))
+    wh.store.append("mark_history", _history_rows(rows, run, last.time or 0))
+
+
+def restore_marks(wh: Warehouse, run: int) -> None:
+    """Put the marks back in force that were so after ``run``, as a new entry of the history.
+
+    The next load extracts again what was loaded since; the keyed merge into the
+    fact absorbs the rows it already holds.
+    """
+    history = wh.table("mark_history")
+    # One mark per configured table reaches the driver.
+    then, now = (dict(marks_after(history, r).collect()) for r in (run, None))
+    save_marks(wh, {name: then.get(name) for name in then.keys() | now.keys() if then.get(name) != now.get(name)})
 
 
 def run_load(

@@ -30,6 +30,21 @@ SALES = T.StructType(
     ]
 )
 
+SALES_LOG = T.StructType(
+    [T.StructField("log_id", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()), *SALES.fields]
+)
+
+PRODUCT_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("changed_on", T.DateType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("subcategory", T.StringType()),
+    ]
+)
+
 LOAD_MARKS = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -37,6 +52,27 @@ LOAD_MARKS = T.StructType(
     ]
 )
 
+MARK_HISTORY = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("run", T.IntegerType()),
+        T.StructField("last_load_id", T.StringType()),
+        T.StructField("saved_at", T.TimestampType()),
+    ]
+)
+
+DIM_DATE = T.StructType(
+    [
+        T.StructField("date_key", T.IntegerType()),
+        T.StructField("calendar_date", T.DateType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("quarter", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("weekday", T.IntegerType()),
+    ]
+)
+
 DIM_PRODUCT = T.StructType(
     [
         T.StructField("product_pk", T.LongType()),
@@ -77,6 +113,9 @@ FACT_SALES = T.StructType(
     ]
 )
 
+# Web sales compete by date and arrival number, so their fact keeps the number.
+FACT_WEB_SALES = T.StructType([*FACT_SALES.fields, T.StructField("log_id", T.LongType())])
+
 FACT_COLUMNS = FACT_SALES.fieldNames()
 SALES_COLUMNS = SALES.fieldNames()
 PRODUCT_COLUMNS = PRODUCTS.fieldNames()

@@ -70,9 +70,16 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._live_paths(name))
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Current contents of a table; an empty frame of ``schema`` before its first write."""
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Current contents of a table; an empty frame of ``schema`` before its first write.
+
+        Without a ``schema`` the table has the columns it was written with.
+        """
         paths = self._live_paths(name)
+        if schema is None:
+            if not paths:
+                raise ValueError(f"no table {name!r} was written yet")
+            return self.spark.read.parquet(*paths)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

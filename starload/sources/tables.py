@@ -25,6 +25,10 @@ class SourceTables:
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A source with the columns its files have, for tables known only by configuration."""
+        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+
     def products(self) -> DataFrame:
         """The product catalogue (``retail_products``)."""
         return self.read("retail_products", schemas.PRODUCTS)
@@ -33,6 +37,14 @@ class SourceTables:
         """The sales lines (``retail_sales``)."""
         return self.read("retail_sales", schemas.SALES)
 
+    def sales_log(self) -> DataFrame:
+        """Web shop sales in order of arrival (``sales_log``)."""
+        return self.read("sales_log", schemas.SALES_LOG)
+
+    def product_changes(self) -> DataFrame:
+        """The catalogue's change log (``product_changes``)."""
+        return self.read("product_changes", schemas.PRODUCT_CHANGES)
+
     def marks(self) -> DataFrame:
         """High-water marks of earlier runs (``load_marks``)."""
         return self.read("load_marks", schemas.LOAD_MARKS)

@@ -12,7 +12,7 @@ import decimal
 
 import duckdb
 
-TABLES = ("retail_products", "retail_sales", "load_marks", "product_dim", "payment_dim")
+TABLES = ("retail_products", "retail_sales", "load_marks", "product_dim", "payment_dim", "sales_log", "product_changes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
