@@ -51,10 +51,14 @@ def lookup_product_key(
     """Attach the product key by exact product_id; unknown or NULL ids get NULL.
 
     The map side is left to adaptive execution: broadcast when its measured size
-    is small, a skew-aware sort-merge join otherwise.
+    is small, a sort-merge join otherwise. Spark splits the partition of a hot
+    product only if both sides are shuffled for the join itself. The map is
+    already dealt by product_id, so the join has a second key that differs from it:
+    the id's length, which is equal whenever the ids are.
     """
-    keys = natural_key_map(dim_product, "product_id", "product_pk", out)
-    return sales.join(keys, "product_id", "left").select(*sales.columns, out)
+    size = F.length("product_id").alias("_id_length")
+    keys = natural_key_map(dim_product, "product_id", "product_pk", out).select("product_id", out, size)
+    return sales.select("*", size).join(keys, ["product_id", "_id_length"], "left").select(*sales.columns, out)
 
 
 def lookup_payment_key(

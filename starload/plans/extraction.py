@@ -15,7 +15,7 @@ from starload.functions.marks import mark_floor, mark_text, typed_mark
 from starload.operators.delta import LoadSpec, delta_filter, lookup_marks, max_delta, stored_mark
 from starload.operators.upsert import upsert
 from starload.plans.load_sql import fill, MARK_TEXT
-from starload.plans.retail import PRODUCT_SPEC, SALES_SPEC, Warehouse, stage
+from starload.plans.retail import PRODUCT_SPEC, SALES_SPEC, Warehouse, run_load, stage
 from starload.sources.tables import SourceTables
 
 # A fixed sales mark with a fraction of a second, used by the jobs that split
@@ -150,30 +150,36 @@ def sales_delta_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def late_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sale day at or before the stored sales mark, the source rows an incremental run skips.
-
-    The incremental extract takes only rows dated after the mark, so a row
-    that arrives dated at or before it (a late or corrected sale) is never
-    loaded until a full refresh. Counting those rows and their transaction ids
-    per day tells an operator when a full refresh is due. The date predicate
-    is a literal, so it reaches the scan and prunes date partitions; the
-    count is partially aggregated per day before the shuffle.
+def late_sales(fact: DataFrame, sales: DataFrame, mark: str) -> DataFrame:
+    """Per day of sale, the source rows that belong in the fact but that no incremental run will load.
+
+    A run takes only rows dated after its mark. A row that arrives later with a
+    date at or before the mark is missed, unless the fact holds a row of its
+    transaction that is as new. Counting the missed rows shows when a full refresh
+    is due. The date predicate is a literal, so it reaches the scan.
     """
-    src = SourceTables(spark, folder)
-    mark = stored_mark(src.marks(), SALES_SPEC.name, None) or mark_floor("timestamp")
     date = F.col("transactional_date")
+    below = sales.where(date <= typed_mark(F.lit(mark), "timestamp")).alias("s")
+    held = (F.col("s.transaction_id") == F.col("f.transaction_id")) & (
+        F.col("f.transactional_date") >= F.col("s.transactional_date")
+    )
     return (
-        src.sales()
-        .where(date <= typed_mark(F.lit(mark), "timestamp"))
+        below.join(fact.alias("f"), held, "left_anti")
         .groupBy(F.to_date(date).alias("sale_day"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("transaction_id").alias("transactions"),
-        )
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("transaction_id").alias("transactions"))
     )
 
 
+def late_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Web sales that loading by date of sale would miss after a run over the first half of the log."""
+    src = SourceTables(spark, folder)
+    log = src.sales_log()
+    middle = log.agg(F.expr("(min(log_id) + max(log_id)) div 2")).first()[0]
+    wh = Warehouse.fresh(spark, "late-sales")
+    run_load(wh, src.products(), log.where(F.col("log_id") <= middle).select(*schemas.SALES_COLUMNS))
+    return late_sales(wh.table("fact_sales"), log, wh.mark(SALES_SPEC) or mark_floor("timestamp"))
+
+
 # Configurations checked by the validation job: the two the load uses, then
 # three broken ones of the kinds a configuration error produces.
 CANDIDATE_SPECS = [
@@ -186,7 +192,7 @@ CANDIDATE_SPECS = [
 
 
 def load_spec_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each load configuration checked against its source's schema.
+    """Each load configuration checked against the columns that its source's files have.
 
     ``valid`` is false with the reasons in ``problems`` when the delta column or
     a column is missing, the delta column is not extracted or has the wrong
@@ -194,7 +200,7 @@ def load_spec_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     delta value is NULL, which no incremental run can pick up.
     """
     src = SourceTables(spark, folder)
-    frames = {"retail_products": src.products(), "retail_sales": src.sales()}
+    frames = {name: src.as_stored(name) for name in ("retail_products", "retail_sales")}
     out = None
     for source_name, spec in CANDIDATE_SPECS:
         source = frames[source_name]
@@ -275,8 +281,12 @@ SALES_DELTA_AUDIT_SQL = (
     " ELSE 'loaded' END AS status, count(*) AS rows FROM retail_sales, m GROUP BY ALL"
 )
 LATE_SALES_REPORT_SQL = (
-    "WITH m AS (SELECT CAST(" + _stored("sales", "1900-01-01 00:00:00") + " AS TIMESTAMP) AS mark)"
+    "WITH early AS (SELECT transaction_id, transactional_date FROM sales_log"
+    " WHERE log_id <= (SELECT (min(log_id) + max(log_id)) // 2 FROM sales_log)),"
+    " held AS (SELECT transaction_id, max(transactional_date) AS newest FROM early GROUP BY transaction_id)"
     " SELECT CAST(transactional_date AS DATE) AS sale_day, count(*) AS rows,"
-    " count(DISTINCT transaction_id) AS transactions"
-    " FROM retail_sales, m WHERE transactional_date <= mark GROUP BY ALL"
+    " count(DISTINCT transaction_id) AS transactions FROM sales_log s"
+    " WHERE transactional_date <= (SELECT max(newest) FROM held) AND NOT EXISTS"
+    " (SELECT 1 FROM held h WHERE h.transaction_id = s.transaction_id AND h.newest >= s.transactional_date)"
+    " GROUP BY ALL"
 )

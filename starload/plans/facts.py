@@ -7,7 +7,7 @@ measures, and upsert by transaction_id into the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
@@ -111,24 +111,30 @@ def fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("fact_sales")
 
 
-def product_key_repair_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact loaded against the old product dimension, with missing product keys filled in afterwards.
+def repair_product_keys(wh: Warehouse) -> int:
+    """Fill in the product keys of fact rows whose product the dimension has gained since; return how many.
 
-    Only rows without a product key are looked up again, in the dimension as
-    extended later; they replace themselves through the keyed merge, which
-    rewrites only the buckets holding them.
+    Only rows without a key are looked up again. Those that gained one replace
+    themselves through the keyed merge, which leaves every bucket without such a row
+    as it is.
     """
+    missing = wh.table("fact_sales").where(F.col("product_fk").isNull()).drop("product_fk")
+    repaired = lookup_product_key(missing, wh.table("dim_product")).where(F.col("product_fk").isNotNull())
+    seen = Observation("repaired_keys")
+    wh.store.replace("staging_fact", repaired.select(*schemas.FACT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows")))
+    wh.merge_into_fact(wh.table("staging_fact"))
+    return int(seen.get["rows"])
+
+
+def product_key_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact loaded against the old product dimension, with missing product keys filled in afterwards."""
     src = SourceTables(spark, folder)
     wh = Warehouse.fresh(spark, "key-repair", dim_product=src.product_dim(), dim_payment=src.payment_dim())
     sales = dated(src.sales())
     extend_payment_dimension(wh, sales)
     load_fact(wh, sales)
     extend_product_dimension(wh, src.products())
-    fact = wh.table("fact_sales")
-    missing = fact.where(F.col("product_fk").isNull()).drop("product_fk")
-    repaired = lookup_product_key(missing, wh.table("dim_product")).select(*schemas.FACT_COLUMNS)
-    wh.store.replace("staging_fact", repaired)
-    wh.merge_into_fact(wh.table("staging_fact"))
+    repair_product_keys(wh)
     return wh.table("fact_sales")
 
 

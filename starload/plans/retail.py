@@ -181,8 +181,8 @@ class LoadReport:
 # touches only the newest buckets and the few older ones its corrections fall
 # in. A bucket holds at most this many rows, since ids are unique in the fact.
 FACT_BUCKET_WIDTH = 1 << 20
-# Upper bound on the files one bucket is split into by a single write.
-MAX_FILES_PER_BUCKET = 64
+# Buckets that a merge lists to read only those. A batch that touches more of them reads the whole fact.
+MAX_LISTED_BUCKETS = 10_000
 
 
 class Warehouse:
@@ -245,23 +245,24 @@ class Warehouse:
 
         The touched buckets are listed from the batch alone: a known id lives in
         the bucket its value names, so no scan of the fact is needed to find it.
-        The list holds one number per bucket, bounded by the fact's key range,
-        and picks which bucket folders are read; the merged buckets are written
-        as one new generation.
+        The list picks which bucket folders are read, and has a fixed largest
+        length. The merged buckets are written as one new generation.
         """
-        touched = {r[0] for r in batch.select(self.fact_bucket().alias("b")).distinct().collect()}
+        listed = batch.select(self.fact_bucket().alias("b")).distinct().limit(MAX_LISTED_BUCKETS + 1).collect()
+        touched = {r[0] for r in listed}
         if not touched:
             return
-        if None in touched:
+        if None in touched or len(touched) > MAX_LISTED_BUCKETS and not batch.where("transaction_id IS NULL").isEmpty():
             raise ValueError("a sale has no transaction_id; nothing was loaded into the fact")
-        current = self.store.read_buckets(fact, TABLE_SCHEMAS[fact], touched)
+        some = touched if len(touched) <= MAX_LISTED_BUCKETS else None
+        current = self.store.read_buckets(fact, TABLE_SCHEMAS[fact], some)
         if stays is not None:
             same = F.col("old.transaction_id") == F.col("new.transaction_id")
             batch = batch.alias("new").join(current.alias("old"), same & stays, "left_anti")
         merged = upsert(current, batch, "transaction_id")
-        # Few touched buckets are spread over several files each, up to the
-        # cluster's parallelism, so that a small load is not written by one task.
-        spread = max(1, min(self.spark.sparkContext.defaultParallelism // len(touched), MAX_FILES_PER_BUCKET))
+        # Few touched buckets are dealt to several tasks each, up to the cluster's
+        # parallelism. Adaptive execution puts small parts together again.
+        spread = max(1, self.spark.sparkContext.defaultParallelism // len(touched))
         self.store.write_buckets(
             fact, merged.withColumn("bucket", self.fact_bucket()), spread, "transaction_id"
         )

@@ -1,8 +1,8 @@
 """Source tables of the retail load, read with declared schemas.
 
 A folder holds one Parquet dataset per table, named ``<table>.parquet``. The
-schemas are declared, never inferred, so a drifting column type fails at read
-time instead of loading silently.
+schemas are declared, never inferred, so a column that drifts in type or goes
+missing fails at read time instead of loading silently.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from starload import schemas
 
 
+class SourceSchemaError(ValueError):
+    """A source whose files lack a declared column."""
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The retail source tables and the earlier state kept beside them."""
@@ -23,6 +27,11 @@ class SourceTables:
     folder: str
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """A source with its declared schema; a column that the files lack would otherwise read as NULL."""
+        stored = self.as_stored(name).columns
+        missing = [c for c in schema.fieldNames() if c not in stored]
+        if missing:
+            raise SourceSchemaError(f"{name} has no column {', '.join(missing)}")
         return self.spark.read.schema(schema).parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def as_stored(self, name: str) -> DataFrame:
