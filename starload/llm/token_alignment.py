@@ -33,10 +33,12 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text bytes that are aligned at once, unless a single text is longer.
 BLOCK_BYTES = 1 << 20
 _IDS = pa.list_(pa.int32())
-#: Both vocabularies have fewer than 65,536 ids. Tables keep them in 16 bits, read as signed numbers by Spark.
-_SHORT = pa.list_(pa.int16())
+#: Both vocabularies have fewer than 65,536 ids, so tables keep them in 16 bits.
+_ZSTD = pa.Codec("zstd", compression_level=1)
 _PAIRS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
-_BLOCK_SCHEMA = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("a", _SHORT), ("b", _SHORT), ("pairs", _PAIRS)])
+_BLOCK_SCHEMA = pa.schema(
+    [("block", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("ids", pa.binary()), ("pairs", _PAIRS)]
+)
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -82,15 +84,24 @@ class PieceTokens:
         return pa.array(self._model.encode(texts, num_threads=1), _IDS)
 
 
-def _narrowed(ids: pa.ListArray) -> pa.ListArray:
-    """Ids in the form that tables keep."""
-    return pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.uint16()).view(pa.int16()))
+def _packed(a: pa.ListArray, b: pa.ListArray) -> pa.Array:
+    """Each document's ids of both sides as compressed 16-bit numbers, which saves disk and network."""
+    sides = [(ids.offsets.to_pylist(), ids.flatten().to_numpy().astype("<u2")) for ids in (a, b)]
+    rows = range(len(a))
+    return pa.array(
+        [_ZSTD.compress(b"".join(flat[at[i] : at[i + 1]].tobytes() for at, flat in sides), asbytes=True) for i in rows], pa.binary()
+    )
 
 
-def _widened(ids: pa.ListArray) -> pa.ListArray:
-    """Ids as read from a table."""
-    sizes = np.concatenate([[0], np.cumsum(ids.value_lengths())])
-    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), ids.flatten().view(pa.uint16()).cast(pa.int32()))
+def _unpacked(docs: pa.Table) -> tuple[pa.ListArray, pa.ListArray]:
+    """The ids of both sides as read from a table."""
+    n_a, n_b = docs["n_a"].to_numpy(), docs["n_b"].to_numpy()
+    data = [
+        np.frombuffer(_ZSTD.decompress(packed, int(size) * 2, asbytes=True), "<u2").astype(np.int32)
+        for packed, size in zip(docs["ids"].to_pylist(), n_a + n_b, strict=True)
+    ]
+    sides = [d[:n] for d, n in zip(data, n_a, strict=True)], [d[n:] for d, n in zip(data, n_a, strict=True)]
+    return pa.array(sides[0], _IDS), pa.array(sides[1], _IDS)
 
 
 def _ends(ids: pa.ListArray, sizes: pa.Array, side: str) -> pa.Table:
@@ -160,8 +171,9 @@ def _encoder(ranks, description, model):
                     [
                         pa.array(np.full(hi - lo, block)),
                         batch.column(0).slice(lo, hi - lo),
-                        _narrowed(a),
-                        _narrowed(b),
+                        pc.list_value_length(a).cast(pa.int64()),
+                        pc.list_value_length(b).cast(pa.int64()),
+                        _packed(a, b),
                         pa.ListArray.from_arrays(offsets, pairs).cast(_PAIRS),
                     ],
                     schema=_BLOCK_SCHEMA,
@@ -180,7 +192,7 @@ def _joined(ids: pa.Array, ends: pa.Array, group_ends: pa.Array) -> pa.Array:
 
 def _describer(a_sizes: pa.Array, b_sizes: pa.Array, schema: pa.Schema):
     def describe(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        a, b = (_widened(docs[c].combine_chunks()) for c in "ab")
+        a, b = _unpacked(docs)
         found = links(a, b, a_sizes, b_sizes)
         doc, ours, theirs, a_ends, b_ends = (found[c].combine_chunks() for c in ("doc", "a", "b", "a_ends", "b_ends"))
         cuts = pc.and_(a_ends, b_ends)
@@ -198,8 +210,8 @@ def _describer(a_sizes: pa.Array, b_sizes: pa.Array, schema: pa.Schema):
         return pa.Table.from_arrays(
             [
                 docs["doc_id"],
-                pc.list_value_length(a).cast(pa.int64()),
-                pc.list_value_length(b).cast(pa.int64()),
+                docs["n_a"],
+                docs["n_b"],
                 pa.array(n_groups, pa.int64()),
                 pa.array(np.bincount(doc.to_numpy(), minlength=len(docs)), pa.int64()),
                 pa.array(n_best),
@@ -239,7 +251,7 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     encoded = saved(
         source.mapInArrow(
             _encoder(send(ranks), send(description), send(model)),
-            "block long, doc_id long, a array<short>, b array<short>, pairs array<struct<a: int, b: int, n: long>>",
+            "block long, doc_id long, n_a long, n_b long, ids binary, pairs array<struct<a: int, b: int, n: long>>",
         ),
         "token-blocks",
     )
@@ -253,7 +265,7 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     schema = pa.schema([("doc_id", pa.int64()), *[(c, pa.int64()) for c in _TOTALS], ("groups", pa.string())])
     describe = _describer(_sizes(ByteTokens(ranks, description).tokens), _sizes(PieceTokens(model).tokens), schema)
     return (
-        encoded.select("block", "doc_id", "a", "b")
+        encoded.select("block", "doc_id", "n_a", "n_b", "ids")
         .groupBy("block")
         .cogroup(known.groupBy("in_block"))
         .applyInArrow(describe, ", ".join(["doc_id long", *[f"{c} long" for c in _TOTALS], "groups string"]))
