@@ -9,11 +9,10 @@ bit-parallel: one machine word step per character covers the whole item.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Characters of items that one scan of the documents looks for; more items take more scans.
 BLOCK_CHARS = 1 << 22
@@ -60,42 +59,48 @@ def closest(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def searcher(items: list[tuple[int, str]], error_rate: float) -> Callable[[str], Iterator[tuple[int, int, int, int]]]:
+    """A function that yields item, distance, start and end of every item found in a lower-cased text."""
+    import ahocorasick
+
+    tree = ahocorasick.Automaton()
+    wanted: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for n, (_, text) in enumerate(items):
+        for start, piece in pieces(text, int(len(text) * error_rate)):
+            wanted[piece].append((n, start))
+    for piece, places in wanted.items():
+        tree.add_word(piece, (len(piece), places))
+    tree.make_automaton()
+
+    def matches(text: str) -> Iterator[tuple[int, int, int, int]]:
+        around: dict[int, set[int]] = defaultdict(set)
+        for last, (size, places) in tree.iter(text):
+            for n, start in places:
+                around[n].add(last + 1 - size - start)
+        for n, begins in around.items():
+            item_id, item = items[n]
+            errors = int(len(item) * error_rate)
+            done, found = -1, None
+            for begin in sorted(begins):
+                if begin <= done:
+                    continue
+                # Hits of the same passage begin at most ``errors`` apart; one window covers them.
+                done = begin + errors
+                low = max(0, begin - errors)
+                window = text[low : done + len(item) + errors]
+                distance, end = closest(item, window)
+                if distance <= errors and (found is None or distance < found[0]):
+                    back = closest(item[::-1], window[:end][::-1])[1]
+                    found = distance, low + end - back, low + end
+            if found:
+                yield item_id, *found
+
+    return matches
+
+
 def _finder(items, error_rate: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
-
-        tree = ahocorasick.Automaton()
-        wanted: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for n, (_, text) in enumerate(items.value):
-            for start, piece in pieces(text, int(len(text) * error_rate)):
-                wanted[piece].append((n, start))
-        for piece, places in wanted.items():
-            tree.add_word(piece, (len(piece), places))
-        tree.make_automaton()
-
-        def matches(text: str) -> Iterator[tuple[int, int, int, int]]:
-            around: dict[int, set[int]] = defaultdict(set)
-            for last, (size, places) in tree.iter(text):
-                for n, start in places:
-                    around[n].add(last + 1 - size - start)
-            for n, begins in around.items():
-                item_id, item = items.value[n]
-                errors = int(len(item) * error_rate)
-                done, found = -1, None
-                for begin in sorted(begins):
-                    if begin <= done:
-                        continue
-                    # Hits of the same passage begin at most ``errors`` apart; one window covers them.
-                    done = begin + errors
-                    low = max(0, begin - errors)
-                    window = text[low : done + len(item) + errors]
-                    distance, end = closest(item, window)
-                    if distance <= errors and (found is None or distance < found[0]):
-                        back = closest(item[::-1], window[:end][::-1])[1]
-                        found = distance, low + end - back, low + end
-                if found:
-                    yield item_id, *found
-
+        matches = searcher(items.value, error_rate)
         for batch in batches:
             rows = [
                 (doc_id, *match)
@@ -109,6 +114,17 @@ def _finder(items, error_rate: float):
     return find
 
 
+def _dropper(items, error_rate: float, text_column: int):
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matches = searcher(items.value, error_rate)
+        for batch in batches:
+            texts = batch.column(text_column)
+            clean = [not t.is_valid or next(matches(lowered(t.as_py())), None) is None for t in texts]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return drop
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size, lower-cased; empty ones are left out."""
     block, size = [], 0
@@ -141,6 +157,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06) -> DataFrame:
-    """The documents that hold no benchmark item; a NULL ``doc_id`` is kept."""
-    found = benchmark_matches(docs, benchmark, error_rate).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+    """The rows whose text holds no benchmark item, with all their columns.
+
+    Each row is decided by its own text, so neither a missing ``doc_id`` nor one
+    that other rows share matters. NULL and empty texts are kept.
+    """
+    send, text_column = docs.sparkSession.sparkContext.broadcast, docs.columns.index("text")
+    for block in _blocks(benchmark):
+        docs = docs.mapInArrow(_dropper(send(block), error_rate, text_column), docs.schema)
+    return docs
