@@ -7,7 +7,7 @@ measures, and upsert by transaction_id into the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
@@ -78,19 +78,19 @@ def fact_projection_job(spark: SparkSession, folder: str) -> DataFrame:
     return project_fact(keyed)
 
 
-def loaded_star(spark: SparkSession, folder: str, purpose: str = "star") -> Warehouse:
+def loaded_star(spark: SparkSession, folder: str, purpose: str = "star", card: Column | None = None) -> Warehouse:
     """A warehouse after the full fact load of the dated sales.
 
     ``dim_product`` gains every catalogue product it lacks and ``dim_payment``
     every pair of the dated sales it lacks, both before the lookups; the fact
-    starts empty and receives the batch.
+    starts empty and receives the batch, with ``card`` in place of card numbers.
     """
     src = SourceTables(spark, folder)
     wh = Warehouse.fresh(spark, purpose, dim_product=src.product_dim(), dim_payment=src.payment_dim())
     batch = dated(src.sales())
     extend_product_dimension(wh, src.products())
     extend_payment_dimension(wh, batch)
-    load_fact(wh, batch)
+    load_fact(wh, batch, card)
     return wh
 
 

@@ -222,6 +222,42 @@ def customer_cohort_retention(wh: Warehouse) -> DataFrame:
     )
 
 
+def bought_together(wh: Warehouse, percent: int = 1) -> DataFrame:
+    """Pairs of products that at least ``percent`` per cent of all customers bought, in both directions.
+
+    A product that too few customers bought can't be in such a pair and is dropped
+    first. At most 100 / ``percent`` times the products of an average customer are
+    left, which bounds the pairs of even the busiest one.
+    """
+    fact = wh.table("fact_sales")
+    known = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("quantity") > 0)
+    bought = fact.where(known).select("customer_id", "product_id").distinct()
+    everyone = bought.agg(F.count_distinct("customer_id")).first()[0]
+    enough = 100 * F.col("customers") >= percent * everyone
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers")).where(enough)
+    baskets = bought.join(buyers.select("product_id"), "product_id")
+    other = baskets.select("customer_id", F.col("product_id").alias("also_bought"))
+    pairs = (
+        baskets.join(other, "customer_id")
+        .where(F.col("product_id") < F.col("also_bought"))
+        .groupBy("product_id", "also_bought")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .where(enough)
+    )
+    both = pairs.unionByName(
+        pairs.select(F.col("also_bought").alias("product_id"), F.col("product_id").alias("also_bought"), "customers")
+    )
+    first = buyers.select("product_id", F.col("customers").alias("_first"))
+    second = buyers.select(F.col("product_id").alias("also_bought"), F.col("customers").alias("_second"))
+    return both.join(first, "product_id").join(second, "also_bought").select(
+        "product_id",
+        "also_bought",
+        "customers",
+        (F.col("customers") / F.col("_first")).alias("confidence"),
+        (F.col("customers") * everyone / (F.col("_first") * F.col("_second"))).alias("lift"),
+    )
+
+
 # The reports of the sales dashboard, by the name of the table that stores each.
 DASHBOARD = {
     report.__name__: report
@@ -309,6 +345,11 @@ def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) ->
     return approx_distinct_customers_by_month(loaded_star(spark, folder, "report"))
 
 
+def bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`bought_together` of a warehouse loaded from the source tables."""
+    return bought_together(loaded_star(spark, folder, "report"))
+
+
 def customer_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`customer_cohort_retention` of a warehouse loaded from the source tables."""
     return customer_cohort_retention(loaded_star(spark, folder, "report"))
@@ -376,3 +417,13 @@ CUSTOMER_COHORT_RETENTION_SQL = (
     " CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue"
     " FROM bought JOIN cohort USING (customer_id) JOIN sizes USING (first) GROUP BY first, month"
 )
+BOUGHT_TOGETHER_SQL = (
+    _STAR + ", b AS (SELECT DISTINCT customer_id, product_id FROM star WHERE customer_id IS NOT NULL"
+    " AND product_id IS NOT NULL AND quantity > 0), n AS (SELECT count(DISTINCT customer_id) AS n FROM b),"
+    " one AS (SELECT product_id, count(*) AS c FROM b GROUP BY product_id),"
+    " two AS (SELECT x.product_id, y.product_id AS also_bought, count(*) AS customers FROM b x"
+    " JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY 1, 2)"
+    " SELECT two.product_id, also_bought, customers, customers / p.c AS confidence,"
+    " customers * n.n / (CAST(p.c AS DOUBLE) * q.c) AS lift FROM two CROSS JOIN n JOIN one p ON p.product_id = two.product_id"
+    " JOIN one q ON q.product_id = also_bought WHERE 100 * customers >= n.n"
+)

@@ -51,6 +51,7 @@ TABLE_SCHEMAS = {
     "fact_sales": schemas.FACT_SALES,
     "dim_date": schemas.DIM_DATE,
     "mark_history": schemas.MARK_HISTORY,
+    "daily_web_sales": schemas.DAILY_WEB_SALES,
     "staging_web_fact": schemas.FACT_WEB_SALES,
     "fact_web_sales": schemas.FACT_WEB_SALES,
     "latest_sales": schemas.SALES,
@@ -237,32 +238,39 @@ class Warehouse:
         """The fact bucket of a transaction id column, by integer division."""
         return F.expr(f"{key} div {int(self.fact_bucket_width)}")
 
+    def rivals(self, batch: DataFrame, fact: str = "fact_sales") -> DataFrame:
+        """The stored fact rows in the buckets of the batch's ids: all that share an id with it, and others.
+
+        The buckets are listed from the batch alone: a known id lives in the
+        bucket its value names, so no scan of the fact is needed to find it. The list
+        picks which bucket folders are read, and has a fixed largest length.
+        """
+        listed = batch.select(self.fact_bucket().alias("b")).distinct().limit(MAX_LISTED_BUCKETS + 1).collect()
+        some = {r[0] for r in listed} if len(listed) <= MAX_LISTED_BUCKETS else None
+        return self.store.read_buckets(fact, TABLE_SCHEMAS[fact], some)
+
     def merge_into_fact(self, batch: DataFrame, fact: str = "fact_sales", stays: Column | None = None) -> None:
         """Upsert ``batch`` (one row per transaction_id) into a fact, rewriting only its buckets.
 
         Where ``stays`` holds for a stored row ``old`` and the incoming row ``new``
         of its transaction, the stored row is kept; by default it never is.
 
-        The touched buckets are listed from the batch alone: a known id lives in
-        the bucket its value names, so no scan of the fact is needed to find it.
-        The list picks which bucket folders are read, and has a fixed largest
-        length. The merged buckets are written as one new generation.
+        The merged buckets are written as one new generation.
         """
-        listed = batch.select(self.fact_bucket().alias("b")).distinct().limit(MAX_LISTED_BUCKETS + 1).collect()
-        touched = {r[0] for r in listed}
-        if not touched:
+        buckets = F.count_distinct(self.fact_bucket()).alias("buckets")
+        known = batch.agg(F.count("*").alias("rows"), F.count("transaction_id").alias("ids"), buckets).first()
+        if not known.rows:
             return
-        if None in touched or len(touched) > MAX_LISTED_BUCKETS and not batch.where("transaction_id IS NULL").isEmpty():
+        if known.ids < known.rows:
             raise ValueError("a sale has no transaction_id; nothing was loaded into the fact")
-        some = touched if len(touched) <= MAX_LISTED_BUCKETS else None
-        current = self.store.read_buckets(fact, TABLE_SCHEMAS[fact], some)
+        current = self.rivals(batch, fact)
         if stays is not None:
             same = F.col("old.transaction_id") == F.col("new.transaction_id")
             batch = batch.alias("new").join(current.alias("old"), same & stays, "left_anti")
         merged = upsert(current, batch, "transaction_id")
         # Few touched buckets are dealt to several tasks each, up to the cluster's
         # parallelism. Adaptive execution puts small parts together again.
-        spread = max(1, self.spark.sparkContext.defaultParallelism // len(touched))
+        spread = max(1, self.spark.sparkContext.defaultParallelism // known.buckets)
         self.store.write_buckets(
             fact, merged.withColumn("bucket", self.fact_bucket()), spread, "transaction_id"
         )
@@ -318,15 +326,20 @@ def extend_payment_dimension(wh: Warehouse, sales: DataFrame) -> int:
     return _append_counted(wh, "dim_payment", new_payment_rows(sales, wh.table("dim_payment")))
 
 
-def load_fact(wh: Warehouse, sales: DataFrame) -> int:
+def load_fact(wh: Warehouse, sales: DataFrame, card: Column | None = None) -> int:
     """Upsert the fact rows of a sales batch into ``fact_sales``; return how many were written.
 
+    ``card`` is stored in place of ``credit_card``, after it served to choose the
+    latest row; no table then holds the number itself.
+
     The dimensions are read back from storage, so the lookups see the keys
     that were written rather than a recomputation of them. The batch is
     written to ``staging_fact`` first and the merge reads it from there, so
     the merge and any rerun see the same rows.
     """
     batch = fact_rows(sales, wh.table("dim_product"), wh.table("dim_payment"))
+    if card is not None:
+        batch = batch.withColumn("credit_card", card)
     seen = Observation("staging_fact")
     wh.store.replace("staging_fact", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
     wh.merge_into_fact(wh.table("staging_fact"))

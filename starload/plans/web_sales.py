@@ -10,7 +10,7 @@ single run over the whole log, wherever it is split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
@@ -37,19 +37,25 @@ def winning_rows(log: DataFrame) -> DataFrame:
     return first_per_key(log, "transaction_id", [F.col("transactional_date").desc_nulls_first(), F.col("log_id").desc()])
 
 
-def _old_ranks_higher():
+def old_ranks_higher() -> Column:
+    """Whether the stored row ``old`` of a transaction wins against the incoming row ``new``."""
     old, new = F.col("old.transactional_date"), F.col("new.transactional_date")
     later = F.when(old.isNull(), new.isNotNull()).otherwise(F.coalesce(old > new, F.lit(False)))
     return later | (old.eqNullSafe(new) & (F.col("old.log_id") > F.col("new.log_id")))
 
 
-def load_log_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Fold log rows into the payment dimension and ``fact_web_sales``; repeating a batch changes nothing."""
+def stage_log_batch(wh: Warehouse, batch: DataFrame) -> None:
+    """Write the fact rows of a log batch's winners to ``staging_web_fact``, after its new payment pairs."""
     extend_payment_dimension(wh, batch)
     keyed = lookup_product_key(winning_rows(batch), wh.table("dim_product"))
     keyed = lookup_payment_key(keyed, wh.table("dim_payment"))
     wh.store.replace("staging_web_fact", project_fact(keyed, "log_id"))
-    wh.merge_into_fact(wh.table("staging_web_fact"), "fact_web_sales", stays=_old_ranks_higher())
+
+
+def load_log_batch(wh: Warehouse, batch: DataFrame) -> None:
+    """Fold log rows into the payment dimension and ``fact_web_sales``; repeating a batch changes nothing."""
+    stage_log_batch(wh, batch)
+    wh.merge_into_fact(wh.table("staging_web_fact"), "fact_web_sales", stays=old_ranks_higher())
 
 
 def run_log_load(wh: Warehouse, log: DataFrame) -> StageResult:

@@ -116,6 +116,19 @@ FACT_SALES = T.StructType(
 # Web sales compete by date and arrival number, so their fact keeps the number.
 FACT_WEB_SALES = T.StructType([*FACT_SALES.fields, T.StructField("log_id", T.LongType())])
 
+# Sales per day and product, with the arrival number that they include.
+DAILY_WEB_SALES = T.StructType(
+    [
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("sales", T.LongType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 2)),
+        T.StructField("priced", T.LongType()),
+        T.StructField("upto", T.LongType()),
+    ]
+)
+
 FACT_COLUMNS = FACT_SALES.fieldNames()
 SALES_COLUMNS = SALES.fieldNames()
 PRODUCT_COLUMNS = PRODUCTS.fieldNames()
