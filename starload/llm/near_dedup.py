@@ -10,8 +10,8 @@ remains is confirmed on the full shingle sets.
 Texts with the same shingle set are one class from the start, so a page copied
 a million times is compared once. Within a band, members are first compared
 with two of them only: the one that shares most bands with others, and one more.
-What this links needs no further comparison; only members still apart are then
-compared with the rest.
+What this links needs no further comparison. Members still apart are then compared
+where the differences between them allow it; see :mod:`starload.llm.crowds`.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.components import components
+from starload.llm.crowds import crowded_pairs
 from starload.llm.hashing import BASE, chunks, mix, shingle_sets
 from starload.llm.scratch import saved
 
@@ -189,8 +190,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .agg(F.max_by("rep", F.struct("reach", -F.col("rep"))).alias("centre"), F.min("rep").alias("low"), F.max("rep").alias("high"))
         .select("band", F.array("centre", F.when(F.col("centre") == F.col("low"), F.col("high")).otherwise(F.col("low"))).alias("hubs"))
     )
+    centred = saved(hubs, "band-centres")
     stars = (
-        shared.join(saved(hubs, "band-centres"), "band")
+        shared.join(centred, "band")
         .select("rep", F.explode("hubs").alias("hub"))
         .where("hub <> rep")
         .select(F.least("hub", "rep").alias("a_id"), F.greatest("hub", "rep").alias("b_id"))
@@ -223,22 +225,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = saved(links.union(more), "confirmed-links")
     groups = saved(components(links, "a_id", "b_id"), "groups")
 
-    # Bands of up to three members are done. In larger ones, members outside the main group meet all others.
+    # Bands of up to three members are done. Larger ones that still have several components make up crowds, by centre.
     crowded = _grouped(shared.where("size > 3").select("band", "rep"), groups)
-    parts = crowded.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")
-    )
-    split = crowded.join(main.where("parts > 1"), "band").join(classes.select("rep", "n_shingles", *_SIG), "rep")
-    split = saved(split, "split-bands")
-    apart_now = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-    rest = (
-        split.where("component <> main").alias("a")
-        .join(split.alias("b"), apart_now & _may_match(percent))
-        .select(F.least("a.rep", "b.rep").alias("a_id"), F.greatest("a.rep", "b.rep").alias("b_id"))
-        .distinct()
-        .join(candidates.select("a_id", "b_id"), ["a_id", "b_id"], "left_anti")
-    )
+    split = crowded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    centre = centred.select("band", F.get("hubs", F.lit(0)).alias("crowd"))
+    members = saved(crowded.join(split, "band").join(centre, "band").select("crowd", "rep", "component").distinct(), "crowds")
+    pairs = crowded_pairs(members, texts, words, percent).join(candidates.select("a_id", "b_id"), ["a_id", "b_id"], "left_anti")
+    rest = _likely(pairs, classes, percent).select("a_id", "b_id")
     last = saved(_confirmed(rest, texts, words, percent), "confirmed-links")
     if not last.isEmpty():
         groups = saved(components(links.union(last), "a_id", "b_id"), "groups")
