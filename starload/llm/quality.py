@@ -2,7 +2,7 @@
 
 No rejected documents are needed: the unlabelled text is a mixture, and the
 share of good documents in it (the *class prior*) tells how much of its loss the
-good ones explain. The risk of the rest can't be negative, so training stops
+good ones explain. That share is estimated from the two samples alone. The risk of the rest can't be negative, so training stops
 lowering it at zero. That keeps a flexible model from calling every document
 outside the trusted set bad.
 
@@ -85,6 +85,26 @@ def fit_positive_unlabelled(good: np.ndarray, mixed: np.ndarray, prior: float, s
     return QualityModel(centre, spread, weights[:-1], float(weights[-1]))
 
 
+def estimated_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+    """Share of good texts among the unlabelled, from the features of both samples.
+
+    Any score above which good texts lie also has their part of the unlabelled above
+    it, and some bad ones more. So the share of unlabelled texts above a score,
+    divided by that of trusted ones, is never less than the prior, and comes close
+    where the bad ones stay below. Scores are learned on one half of the texts and the
+    shares are taken on the other.
+    """
+    if min(len(good), len(mixed)) < 4:
+        return 0.5
+    model = fit_positive_unlabelled(good[::2], mixed[::2], 0.5)
+    trusted, unlabelled = np.sort(model.scores(good[1::2])), np.sort(model.scores(mixed[1::2]))
+    above = [1 - np.searchsorted(s, trusted, side="left") / len(s) for s in (trusted, unlabelled)]
+    share = above[1] / above[0]
+    # The smallest of many shares would mostly be an accident, so each counts with three times its standard error.
+    error = np.sqrt(sum((1 - a) / (np.maximum(a, 1e-9) * len(s)) for a, s in zip(above, (trusted, unlabelled), strict=True)))
+    return float(np.clip(share[(share * (1 + 3 * error)).argmin()], 0.01, 0.99))
+
+
 def _sampled_features(docs: DataFrame, ids: DataFrame) -> np.ndarray:
     """Features of the documents named in ``ids``, at most ``SAMPLE`` of them."""
     chosen = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
@@ -103,16 +123,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on documents with ``quality`` 1 in ``labels`` and on as many unlabelled ones.
 
     Both samples hold at most ``SAMPLE`` documents, chosen by a hash of their
-    id. The class prior is the share of 1 among all given labels. Without a
-    document of quality 1, the model scores every text 0.5.
+    id. Other labels are not used, and needn't be given. Without a document of
+    quality 1, the model scores every text 0.5.
     """
-    given = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IS NOT NULL").distinct()
-    prior = given.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good = _sampled_features(docs, given.where("quality = 1").select("doc_id").distinct())
+    good = _sampled_features(docs, labels.where("doc_id IS NOT NULL AND quality = 1").select("doc_id").distinct())
     mixed = _sampled_features(docs, docs.select("doc_id").where("doc_id IS NOT NULL").distinct())
     if not len(good):
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
-    return fit_positive_unlabelled(good, mixed, min(max(prior, 0.01), 0.99))
+    return fit_positive_unlabelled(good, mixed, estimated_prior(good, mixed))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
