@@ -3,9 +3,9 @@
 Four kinds have a form of their own: e-mail addresses, IP addresses, card and
 phone numbers. They also serve as seeds for the rest. The words next to them
 form patterns ("call", "card no."), and a pattern scores higher the more of what
-stands beside it is known personal data of one kind. Number-like words that only
-trusted patterns surround are taken as that kind too, and in turn raise the
-patterns that they stand in.
+stands beside it is known personal data of one kind. Whatever holds digits and
+stands between such patterns, blanks included, is taken as that kind too, and in
+turn raises the patterns that it stands in.
 
 Everything is built from DataFrame functions. Texts are read once; what follows
 works on the matches alone.
@@ -26,10 +26,12 @@ PATTERNS = {
     "ip": (r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": (r"[0-9](?:[\x20-]?[0-9]){12}", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
-    # Words with six digits or more, which may be identifiers of any form.
-    "other": (r"[0-9]", r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){6})\S++"),
+    # Runs of words that each hold a digit, which may be identifiers of any form.
+    "other": (r"[0-9]", r"(?<!\S)[^\s0-9]*+[0-9]\S*+(?:\x20[^\s0-9]*+[0-9]\S*+)*+"),
 }
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+#: Fewest digits of an identifier without a form of its own.
+DIGITS = 4
 #: Rounds of scoring patterns and instances.
 ROUNDS = 3
 #: Least score of an identifier found by its context, and least number of known values behind a pattern.
@@ -60,12 +62,13 @@ def _valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", value.rlike(rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$"))
         .when(kind == "card", F.when(count.between(13, 19), _luhn(digits)).otherwise(False))
         .when(kind == "phone", count.between(9, 15))
+        .when(kind == "other", count >= DIGITS)
         .otherwise(True)
     )
 
 
 def _matches(kind: str, text: Column) -> Column:
-    """A text's matches of a kind, each with the length of what precedes it and the text next to it."""
+    """A text's matches of a kind, each with the length of what precedes it and that text's first and last word."""
     hint, pattern = PATTERNS[kind]
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.transform(
@@ -74,8 +77,8 @@ def _matches(kind: str, text: Column) -> Column:
             F.lit(kind).alias("kind"),
             n.alias("n"),
             F.length(p["gap"]).cast("long").alias("gap"),
-            F.left(p["gap"], F.lit(40)).alias("head"),
-            F.right(p["gap"], F.lit(40)).alias("tail"),
+            F.lower(F.regexp_extract(p["gap"], r"^\s++(\S++)", 1)).alias("first"),
+            F.lower(F.regexp_extract(p["gap"], r"(?<!\S)(\S++)\s++$", 1)).alias("last"),
             p["value"].alias("value"),
         ),
     )
@@ -97,10 +100,12 @@ def _marks(rows: DataFrame) -> DataFrame:
             "part.kind",
             "part.value",
             (F.sum(F.col("part.gap") + size).over(in_text) - size).alias("start"),
-            F.lower(F.regexp_extract("part.tail", r"([^\s]+)\s+$", 1)).alias("before"),
-            F.lower(F.regexp_extract(F.lead("part.head").over(in_text), r"^\s+([^\s]+)", 1)).alias("after"),
+            F.col("part.last").alias("before"),
+            F.lead("part.first").over(in_text).alias("after"),
         )
         .where("value IS NOT NULL")
+        # Punctuation after an identifier of no known form isn't part of it.
+        .withColumn("value", F.when(F.col("kind") == "other", F.regexp_replace("value", r"[.,;:!?)\]}'\"]++$", "")).otherwise(F.col("value")))
         .withColumn("end", F.col("start") + F.length("value"))
         .where(_valid(F.col("kind"), F.col("value")))
     )
@@ -176,15 +181,18 @@ def redacted(docs: DataFrame) -> DataFrame:
     rows and other columns stay as they are.
     """
     pieces = F.array_sort(F.transform("_found", lambda f: F.struct(f["start"], -f["end"], f["end"], f["kind"])))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, piece: Column) -> Column:
-        """Copy the text up to the piece and name it, unless an earlier piece covers its start."""
+        """Take the text up to the piece and name it, unless an earlier piece covers its start."""
         kept = F.substr("text", (done["at"] + 1).cast("int"), (piece["start"] - done["at"]).cast("int"))
-        named = F.concat(done["text"], kept, F.lit("["), F.upper(piece["kind"]), F.lit("]"))
+        named = F.concat(done["parts"], F.array(kept, F.concat(F.lit("["), F.upper(piece["kind"]), F.lit("]"))))
         at = F.greatest(done["at"], piece["end"])
-        return F.struct(at.alias("at"), F.when(piece["start"] >= done["at"], named).otherwise(done["text"]).alias("text"))
+        return F.struct(at.alias("at"), F.when(piece["start"] >= done["at"], named).otherwise(done["parts"]).alias("parts"))
 
-    whole = F.aggregate(pieces, start, step, lambda done: F.concat(done["text"], F.substr("text", (done["at"] + 1).cast("int"))))
+    # Parts are put together once, so that many pieces don't copy a long text again and again.
+    whole = F.aggregate(
+        pieces, start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr("text", (done["at"] + 1).cast("int")))
+    )
     clean = F.when(F.size("_found") > 0, whole).otherwise(F.col("text"))
     return with_personal_data(docs).withColumn("text", clean).drop("_found")
