@@ -3,14 +3,15 @@
 Listed rules decide first. For all other pages the host name is split into words
 ("cheappills" into "cheap pills"): the split whose words are together the most
 likely, by how often each occurs in the addresses and texts of all pages. A
-naive Bayes model then scores the words of host and path. It learns from the
-pages whose host holds a listed unwanted word, and so also finds the words that
-such hosts like to use beside them.
+naive Bayes model then scores the words of host and path. It learns from pages
+that are unwanted by a listed word in their host, or by several in their text. So
+it finds the words that such addresses use, and knows them again on other hosts.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,10 @@ UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "poker", "spam",
 #: Longest host label that names allow, and longest word looked for in it.
 LABEL, WORD = 63, 20
 #: What is no text in a page: comments, scripts, styles, tags and character references.
-MARKUP = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1|</?[a-z!?][^>]*+>|&#?[a-z0-9]++;"
+#: What isn't closed goes on to the end, so that no part of a page is searched twice.
+MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1|\z)|</?[a-z!?][^>]*+(?:>|\z)|&#?[a-z0-9]++;"
+#: Different listed words in a page's text that make it unwanted.
+IN_TEXT = 3
 #: What a word adds to its count on either side, so that a word seen on one side only has a finite weight.
 PRIOR = 0.01
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -150,16 +154,22 @@ def judged_pages(pages: DataFrame, rules: Sequence[UrlRule], unwanted: Sequence[
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
+    listed = F.array(*map(F.lit, unwanted))
+    # Pages without any listed word are the rule, and need no look at their words.
+    text_words = F.split(F.lower(F.regexp_replace("html", MARKUP, " ")), r"[^\p{L}]++")
+    some = F.col("html").rlike("(?i)" + "|".join(map(re.escape, unwanted))) if unwanted else F.lit(False)
+    in_text = F.when(some, F.size(F.array_intersect(text_words, listed)) >= IN_TEXT)
     words = saved(host_words(parts), "host-words")
     path_words = F.filter(F.split(F.lower(F.regexp_replace("path", "[0-9]++", " 0 ")), r"[^\p{L}0]++"), lambda w: w != "")
     host_tokens = F.coalesce("words", F.array().cast("array<string>"))
     tokens = F.concat(F.transform(host_tokens, lambda w: F.concat(F.lit("h "), w)), path_words)
     judged = saved(
-        parts.drop("html")
+        parts.withColumn("in_text", F.coalesce(in_text, F.lit(False)))
+        .drop("html")
         .join(words, "host", "left")
         .select(
             F.monotonically_increasing_id().alias("row"), "page_id", "host", "path", host_tokens.alias("words"), tokens.alias("tokens"),
-            F.arrays_overlap(host_tokens, F.array(*map(F.lit, unwanted))).alias("unwanted"),
+            (F.col("in_text") | F.arrays_overlap(host_tokens, listed)).alias("unwanted"),
         ),
         "page-words",
     )
