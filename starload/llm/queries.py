@@ -133,9 +133,14 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all passages of 400 bytes and more that occur more than once, and report what is left."""
+    """Remove all passages of 400 bytes and more that occur more than once; ``text`` is what is left.
+
+    A cut can fall within a character. Its remaining bytes are replaced in
+    ``text``; the digest covers them as they are.
+    """
     cut = without_repeats(table(spark, folder, "documents"), length=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from itertools import islice, product
+from timeit import timeit
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starload.llm.chat_tree import chat_tree, escape, unescape
-from starload.llm.url_filter import UrlRule, judged_pages, split_label
+from starload.llm.url_filter import MARKUP, UrlRule, judged_pages, split_label
 from starload.llm.vector_search import hilbert_keys, nearest_vectors
 
 
@@ -95,3 +97,20 @@ def test_conversations_read_back_and_share_their_beginnings(spark):
     attends = {r.conv_id: [tuple(x) for x in r.attends] for r in tree.branches().collect()}
     assert attends[1] == attends[4]
     assert sorted(len(attends[c]) for c in (1, 2)) == [1, 2]
+
+
+def test_unwanted_addresses_without_a_listed_word_are_learned(spark):
+    # Made-up pages: what their texts hold teaches the words of their hosts.
+    spam = [(i, f"http://lucky-win{i}.org/play", "<p>casino poker <b>bets</b> here</p>") for i in range(30)]
+    plain = [(100 + i, f"http://garden-news{i}.org/read", "<p>a poker for the fire</p>") for i in range(60)]
+    asked = [(200, "http://luckywin.net/x", "<p>welcome</p>"), (201, "http://gardennews.net/x", None)]
+    pages = spark.createDataFrame(spam + plain + asked, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in judged_pages(pages, []).collect()}
+    assert found[200] == "block" and found[201] == "allow"
+    assert all((v == "block") == (i < 100) for i, v in found.items() if i < 200)
+
+
+@pytest.mark.parametrize("opening", ["<!--", "<script ", "<a ", "&#", "<style>"])
+def test_unclosed_markup_is_read_once(spark, opening):
+    pages = spark.createDataFrame([(1, "http://a.org/", opening * (1_000_000 // len(opening)))], "page_id long, url string, html string")
+    assert timeit(lambda: pages.select(F.length(F.regexp_replace("html", MARKUP, " "))).collect(), number=1) < 5
