@@ -59,8 +59,8 @@ TABLE_SCHEMAS = {
     "stream_winners": schemas.SALES,
 }
 
-# Facts kept in buckets of transaction ids.
-FACTS = ("fact_sales", "fact_web_sales")
+# Tables with one row per transaction, kept in buckets of transaction ids.
+FACTS = ("fact_sales", "fact_web_sales", "latest_sales")
 
 STEPS = ("staging", "dimensions", "fact", "marks")
 

@@ -6,8 +6,8 @@ Each micro-batch of new sales files is applied with ``foreachBatch``:
    latest row under the fact load's order;
 2. the payment dimension gains the batch's unseen pairs;
 3. the batch rows compete with the current winning source row of their
-   transaction (kept in ``latest_sales``); only where the newcomer wins does
-   the fact row change.
+   transaction (kept in ``latest_sales``, in buckets as the fact is); only where
+   the newcomer wins does the fact row change.
 
 Because a transaction's winner is the latest row of all rows seen, in one
 total order, the final fact does not depend on how the files are split into
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
-from starload.operators.upsert import upsert
 from starload.plans.retail import (
     Warehouse,
     extend_payment_dimension,
@@ -42,11 +41,10 @@ def apply_sales_batch(wh: Warehouse, batch: DataFrame) -> None:
     fresh = latest_sales(dated)
     wh.store.replace("stream_batch", fresh)
     fresh = wh.table("stream_batch")
-    known = wh.table("latest_sales")
-    rivals = known.join(fresh.select("transaction_id"), "transaction_id", "left_semi")
+    rivals = wh.rivals(fresh, "latest_sales").join(fresh.select("transaction_id"), "transaction_id", "left_semi")
     wh.store.replace("stream_winners", latest_sales(rivals.unionByName(fresh)))
     winners = wh.table("stream_winners")
-    wh.store.replace("latest_sales", upsert(known, winners, "transaction_id"))
+    wh.merge_into_fact(winners, "latest_sales")
     load_fact(wh, winners)
 
 

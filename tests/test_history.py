@@ -10,10 +10,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from duckdb_compare import differences, duck, rows_of_duck, rows_of_spark
 from starload import schemas
 from starload.functions.measures import date_key
 from starload.plans.calendar import calendar_days
-from starload.plans.configured import ConfiguredSource, stage_by_month, stage_sources
+from starload.plans.configured import MARK_HISTORY_SQL, ConfiguredSource, mark_history_job, stage_by_month, stage_sources
 from starload.plans.product_history import as_sold, product_versions, refresh_product_dimension
 from starload.plans.reports import DASHBOARD, customer_cohort_retention, refresh_dashboard
 from starload.plans.retail import SALES_SPEC, Warehouse, load_fact, restore_marks, run_load, save_marks, stage
@@ -178,6 +179,14 @@ def test_marks_can_be_set_back(spark):
         save_marks(wh, {"sales": "2024-01-01 00:00:00"}, 2)
 
 
+def test_every_month_saves_the_marks_of_its_rows(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    found = mark_history_job(spark, folder)
+    names, expected = rows_of_duck(duck(folder), MARK_HISTORY_SQL)
+    assert found.drop("saved_at").columns == names
+    assert differences(rows_of_spark(found.drop("saved_at")), expected) == []
+
+
 @pytest.fixture(scope="module")
 def shop(spark):
     """A loaded warehouse with purchases, a return, an anonymous sale and one without a date."""
