@@ -155,31 +155,22 @@ def orphan_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_transactions_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids with more than one source row: rows, dates, NULL dates and a tie at the latest date.
 
-    Exact copies are collapsed before the tie test, and the rows at each
-    (id, date) are counted before the latest date is picked, so no group of
-    rows is ever gathered into one value.
+    Exact copies are collapsed first, then the different rows of each date counted,
+    then the dates of each id. Rows are dealt by id once, which serves all three
+    steps; an id has few rows, so none is hot.
     """
     sales = SourceTables(spark, folder).sales()
-    per_id = sales.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_distinct("transactional_date").alias("distinct_dates"),
-        F.max(F.col("transactional_date").isNull()).alias("has_null_date"),
-    ).where(F.col("source_rows") > 1)
-    per_date = (
-        dated(sales.distinct())
-        .groupBy("transaction_id", "transactional_date")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    at_latest = per_date.groupBy("transaction_id").agg(
-        (F.max_by("_rows", "transactional_date") >= 2).alias("latest_tied")
+    different = sales.repartition("transaction_id").groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_date = different.groupBy("transaction_id", "transactional_date").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("different")
     )
-    return per_id.join(at_latest, "transaction_id", "left").select(
-        "transaction_id",
-        "source_rows",
-        "distinct_dates",
-        "has_null_date",
-        F.coalesce("latest_tied", F.lit(False)).alias("latest_tied"),
+    per_id = per_date.groupBy("transaction_id").agg(
+        F.sum("copies").alias("source_rows"),
+        F.count("transactional_date").alias("distinct_dates"),
+        F.max(F.col("transactional_date").isNull()).alias("has_null_date"),
+        F.coalesce(F.max_by("different", "transactional_date") >= 2, F.lit(False)).alias("latest_tied"),
     )
+    return per_id.where(F.col("source_rows") > 1)
 
 
 def fact_key_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
