@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for buffers of up to ``size`` bytes."""
     out = []
@@ -58,7 +58,7 @@ class RangeHash:
         return x
 
 
-def chunks(texts: list[bytes], size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def chunks(texts: list[bytes], size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``size`` bytes each, so that buffers stay small."""
     start = total = 0
     for i, text in enumerate(texts):

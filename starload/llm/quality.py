@@ -98,7 +98,9 @@ def estimated_prior(good: np.ndarray, mixed: np.ndarray) -> float:
         return 0.5
     model = fit_positive_unlabelled(good[::2], mixed[::2], 0.5)
     trusted, unlabelled = np.sort(model.scores(good[1::2])), np.sort(model.scores(mixed[1::2]))
-    above = [1 - np.searchsorted(s, trusted, side="left") / len(s) for s in (trusted, unlabelled)]
+    # Above the middle of the trusted texts a share would rest on few of them, in the end on none.
+    levels = trusted[: len(trusted) // 2 + 1]
+    above = [1 - np.searchsorted(s, levels, side="left") / len(s) for s in (trusted, unlabelled)]
     share = above[1] / above[0]
     # The smallest of many shares would mostly be an accident, so each counts with three times its standard error.
     error = np.sqrt(sum((1 - a) / (np.maximum(a, 1e-9) * len(s)) for a, s in zip(above, (trusted, unlabelled), strict=True)))
