@@ -178,7 +178,14 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
+def recall(found: DataFrame, true: DataFrame) -> float:
+    """Share of the true neighbours that were found; both are results of :func:`nearest_vectors`."""
+    pair = ["query_id", "vec_id"]
+    hits = true.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
+    return hits.agg(F.count("hit") / F.count("*")).first()[0] or 0.0
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, exact: bool = True) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` says which rows
@@ -188,6 +195,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     take no part, and neither do rows with a NULL ``vec_id``. Of rows with the
     same ``vec_id``, the one with the greatest embedding counts.
 
+    Without ``exact`` the neighbours along the curves are the answer. That takes
+    time in proportion to the table. How many of the true neighbours it finds depends
+    on how clustered the vectors are; measure it with :func:`recall` before relying on it.
+
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, computed on
     the original vectors in double precision.
     """
@@ -209,6 +220,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
         ordered = points.repartitionByRange(f"key{c}", "vec_id").sortWithinPartitions(f"key{c}", "vec_id")
         near = near.union(ordered.select("vec_id", "is_query", "row").mapInArrow(_along_curve(k), near.schema))
     near = saved(_best(near, k), "curve-neighbours")
+    if not exact:
+        return near.select("query_id", "rank", "vec_id", "score")
 
     # A query with fewer than k neighbours so far has no least score.
     least = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starload.llm import vector_search
 from starload.llm.chat_tree import chat_tree, escape, unescape
 from starload.llm.url_filter import MARKUP, UrlRule, judged_pages, split_label
-from starload.llm.vector_search import hilbert_keys, nearest_vectors
+from starload.llm.vector_search import hilbert_keys, nearest_vectors, recall
 
 
 def test_neighbours_on_the_curve_are_neighbours_in_space():
@@ -37,6 +38,17 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(table.where("vec_id IS NULL"), F.lit(True)).count() == 0
 
 
+def test_curves_alone_find_neighbours_in_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "WINDOW", 256)
+    rng = np.random.default_rng(6)
+    middles = rng.normal(size=(100, 16))
+    rows = [(i, (middles[i % 100] + rng.normal(size=16) * 0.05).tolist()) for i in range(3000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    quick, true = (nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10, exact=e) for e in (False, True))
+    assert quick.count() == true.count() == 1500
+    assert recall(quick, true) > 0.9
+
+
 def test_labels_split_into_likely_words():
     costs = {"cheap": 4.0, "pills": 4.0, "heap": 5.0, "c": 6.0}
     assert split_label("cheappills", costs, 12.0) == ["cheap", "pills"]
