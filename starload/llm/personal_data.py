@@ -174,11 +174,10 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     return docs.join(found, same, "left").select(docs["*"], F.coalesce(found["found"], none).alias("_found"))
 
 
-def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every piece of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
+def clean_text() -> Column:
+    """``text`` with every piece in ``_found`` replaced by its kind, as in ``[EMAIL]``.
 
-    Pieces that overlap are replaced together, under the name of the first. All
-    rows and other columns stay as they are.
+    Pieces that overlap are replaced together, under the name of the first.
     """
     pieces = F.array_sort(F.transform("_found", lambda f: F.struct(f["start"], -f["end"], f["end"], f["kind"])))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
@@ -194,5 +193,12 @@ def redacted(docs: DataFrame) -> DataFrame:
     whole = F.aggregate(
         pieces, start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr("text", (done["at"] + 1).cast("int")))
     )
-    clean = F.when(F.size("_found") > 0, whole).otherwise(F.col("text"))
-    return with_personal_data(docs).withColumn("text", clean).drop("_found")
+    return F.when(F.size("_found") > 0, whole).otherwise(F.col("text"))
+
+
+def redacted(docs: DataFrame) -> DataFrame:
+    """``docs`` with every piece of personal data in ``text`` replaced by its kind; see :func:`clean_text`.
+
+    All rows and other columns stay as they are.
+    """
+    return with_personal_data(docs).withColumn("text", clean_text()).drop("_found")

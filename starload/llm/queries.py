@@ -16,7 +16,7 @@ from starload.llm.chat_tree import chat_tree
 from starload.llm.decontaminate import benchmark_matches
 from starload.llm.near_dedup import near_duplicates
 from starload.llm.packing import packed_sequences
-from starload.llm.personal_data import KINDS, with_personal_data
+from starload.llm.personal_data import KINDS, clean_text, with_personal_data
 from starload.llm.prefix_tokens import prefix_token_counts
 from starload.llm.quality import fit_quality, quality_scores
 from starload.llm.repeated_spans import without_repeats
@@ -91,10 +91,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document; the digest covers what has a form of its own."""
+    """Personal data in every document, and its text without; the digest covers what has a form of its own."""
     found = with_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
     by_form = F.filter("_found", lambda s: s["by_form"])
-    return found.select("doc_id", *_span_columns(F.col("_found"), KINDS, by_form))
+    return found.select("doc_id", *_span_columns(F.col("_found"), KINDS, by_form), clean_text().alias("text"))
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:

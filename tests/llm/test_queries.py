@@ -75,6 +75,7 @@ def test_personal_data_of_every_document(spark, folder, texts):
         assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(counts[k] for k in PERSONAL)
         assert r.base_sha256 == digest(spans)
         assert {f"{k}:{a}:{b}" for k, a, b in spans} <= set(r.spans.split(","))
+        assert ((r.text or "") != texts[r.doc_id]) == bool(r.spans)
 
 
 def test_secrets_of_every_document(spark, folder, texts):
