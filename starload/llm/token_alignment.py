@@ -31,7 +31,7 @@ from starload.llm.scratch import saved
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text bytes that are aligned at once, unless a single text is longer.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 21
 _IDS = pa.list_(pa.int32())
 #: Both vocabularies have fewer than 65,536 ids, so tables keep them in 16 bits.
 _ZSTD = pa.Codec("zstd", compression_level=1)
