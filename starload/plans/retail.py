@@ -22,14 +22,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions.marks import mark_text_value
 from starload.functions.measures import date_key, sales_measures
 from starload.functions.text import clean_product_name
-from starload.operators.dedup import first_per_key, latest_per_key
+from starload.operators.dedup import first_per_key, latest_per_key, recency_order
 from starload.operators.delta import LoadSpec, extract_increment, stored_mark
 from starload.operators.keys import assign_surrogate_keys, current_max_key
 from starload.operators.lookups import lookup_payment_key, lookup_product_key, new_members, payment_pairs
@@ -139,19 +139,46 @@ def project_fact(keyed_sales: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def _latest_with_product_key(sales: DataFrame, dim_product: DataFrame, part: Column) -> DataFrame:
+    """The newest row per transaction with its product key, each part of the sales in one task.
+
+    The keys of a part's products join its sales as rows of their own. Ordered by
+    product they come before the sales that take them over.
+    """
+    sales = sales.select(*schemas.SALES_COLUMNS, part.alias("_part"))
+    sold = sales.select("_part", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    keys = lookup_product_key(sold, dim_product).where(F.col("product_fk").isNotNull())
+    lined_up = sales.withColumn("_sale", F.lit(True)).unionByName(keys, allowMissingColumns=True).repartition("_part")
+    key_first = (
+        Window.partitionBy("_part", "product_id")
+        .orderBy(F.col("product_fk").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    keyed = lined_up.withColumn("product_fk", F.first("product_fk").over(key_first)).where("_sale")
+    order = recency_order(schemas.SALES_COLUMNS, "transaction_id", "transactional_date")
+    return first_per_key(keyed, ["_part", "transaction_id"], order).drop("_part", "_sale")
+
+
 def fact_rows(
     sales: DataFrame,
     dim_product: DataFrame,
     dim_payment: DataFrame,
     null_safe_payment: bool = False,
+    part: Column | None = None,
 ) -> DataFrame:
     """Fact rows of a sales batch: latest row per transaction, both keys, date key and measures.
 
     Deduplicating first shrinks the rows before the lookups; it gives the same
     result as deduplicating after them because each lookup yields one key per row.
+
+    ``part`` is a function of the transaction id. If it is given, whole rows are
+    shuffled once, by part, and stay there: only the different products of each part
+    travel to the product dimension and back.
     """
-    latest = latest_sales(sales)
-    with_product = lookup_product_key(latest, dim_product)
+    if part is None:
+        with_product = lookup_product_key(latest_sales(sales), dim_product)
+    else:
+        with_product = _latest_with_product_key(sales, dim_product, part)
     with_payment = lookup_payment_key(with_product, dim_payment, null_safe=null_safe_payment)
     return project_fact(with_payment)
 
@@ -184,6 +211,8 @@ class LoadReport:
 FACT_BUCKET_WIDTH = 1 << 20
 # Buckets that a merge lists to read only those. A batch that touches more of them reads the whole fact.
 MAX_LISTED_BUCKETS = 10_000
+# Rows from which a transaction id is reduced to its latest row before its batch is dealt to tasks.
+HOT_ID_ROWS = 100_000
 
 
 class Warehouse:
@@ -238,6 +267,11 @@ class Warehouse:
         """The fact bucket of a transaction id column, by integer division."""
         return F.expr(f"{key} div {int(self.fact_bucket_width)}")
 
+    def fact_part(self, buckets: int) -> Column:
+        """What deals transaction ids to tasks: their bucket, or a share of it if a batch touches few buckets."""
+        shares = max(1, 2 * self.spark.sparkContext.defaultParallelism // max(1, buckets))
+        return self.fact_bucket() * shares + F.pmod(F.xxhash64("transaction_id"), F.lit(shares))
+
     def rivals(self, batch: DataFrame, fact: str = "fact_sales") -> DataFrame:
         """The stored fact rows in the buckets of the batch's ids: all that share an id with it, and others.
 
@@ -249,13 +283,17 @@ class Warehouse:
         some = {r[0] for r in listed} if len(listed) <= MAX_LISTED_BUCKETS else None
         return self.store.read_buckets(fact, TABLE_SCHEMAS[fact], some)
 
-    def merge_into_fact(self, batch: DataFrame, fact: str = "fact_sales", stays: Column | None = None) -> None:
+    def merge_into_fact(
+        self, batch: DataFrame, fact: str = "fact_sales", stays: Column | None = None, dealt: bool = False
+    ) -> None:
         """Upsert ``batch`` (one row per transaction_id) into a fact, rewriting only its buckets.
 
         Where ``stays`` holds for a stored row ``old`` and the incoming row ``new``
         of its transaction, the stored row is kept; by default it never is.
 
-        The merged buckets are written as one new generation.
+        The merged buckets are written as one new generation. ``dealt`` tells that the
+        batch was stored by :meth:`fact_part`: each of its files then holds few buckets,
+        and an empty fact takes them over without another shuffle.
         """
         buckets = F.count_distinct(self.fact_bucket()).alias("buckets")
         known = batch.agg(F.count("*").alias("rows"), F.count("transaction_id").alias("ids"), buckets).first()
@@ -268,12 +306,9 @@ class Warehouse:
             same = F.col("old.transaction_id") == F.col("new.transaction_id")
             batch = batch.alias("new").join(current.alias("old"), same & stays, "left_anti")
         merged = upsert(current, batch, "transaction_id")
-        # Few touched buckets are dealt to several tasks each, up to the cluster's
-        # parallelism. Adaptive execution puts small parts together again.
-        spread = max(1, self.spark.sparkContext.defaultParallelism // known.buckets)
-        self.store.write_buckets(
-            fact, merged.withColumn("bucket", self.fact_bucket()), spread, "transaction_id"
-        )
+        if not dealt or self.store.live_buckets(fact):
+            merged = merged.repartition(self.fact_part(known.buckets))
+        self.store.write_buckets(fact, merged.withColumn("bucket", self.fact_bucket()))
 
     def mark(self, spec: LoadSpec) -> str | None:
         return stored_mark(self.table("load_marks"), spec.name, spec.first_mark)
@@ -326,6 +361,21 @@ def extend_payment_dimension(wh: Warehouse, sales: DataFrame) -> int:
     return _append_counted(wh, "dim_payment", new_payment_rows(sales, wh.table("dim_payment")))
 
 
+def _without_hot_ids(wh: Warehouse, sales: DataFrame) -> tuple[DataFrame, int]:
+    """The sales with ids of very many rows reduced to their latest row, and how many fact buckets they touch.
+
+    Such an id would fill one task. Its rows are reduced before they are shuffled.
+    """
+    buckets = F.count_distinct(wh.fact_bucket()).alias("buckets")
+    seen = sales.agg(buckets, F.expr("approx_top_k(transaction_id, 100)").alias("top")).first()
+    hot = [t["item"] for t in seen.top or [] if t["item"] is not None and t["count"] > HOT_ID_ROWS]
+    if hot:
+        is_hot = F.coalesce(F.col("transaction_id").isin(hot), F.lit(False))
+        sales = sales.select(*schemas.SALES_COLUMNS)
+        sales = sales.where(~is_hot).unionByName(latest_sales(sales.where(is_hot)))
+    return sales, seen.buckets
+
+
 def load_fact(wh: Warehouse, sales: DataFrame, card: Column | None = None) -> int:
     """Upsert the fact rows of a sales batch into ``fact_sales``; return how many were written.
 
@@ -337,12 +387,13 @@ def load_fact(wh: Warehouse, sales: DataFrame, card: Column | None = None) -> in
     written to ``staging_fact`` first and the merge reads it from there, so
     the merge and any rerun see the same rows.
     """
-    batch = fact_rows(sales, wh.table("dim_product"), wh.table("dim_payment"))
+    sales, buckets = _without_hot_ids(wh, sales)
+    batch = fact_rows(sales, wh.table("dim_product"), wh.table("dim_payment"), part=wh.fact_part(buckets))
     if card is not None:
         batch = batch.withColumn("credit_card", card)
     seen = Observation("staging_fact")
     wh.store.replace("staging_fact", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
-    wh.merge_into_fact(wh.table("staging_fact"))
+    wh.merge_into_fact(wh.table("staging_fact"), dealt=True)
     return int(seen.get["rows"])
 
 

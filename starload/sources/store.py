@@ -81,9 +81,13 @@ class TableStore:
                 raise ValueError(f"no table {name!r} was written yet")
             return self.spark.read.parquet(*paths)
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _empty(self, schema: T.StructType) -> DataFrame:
+        """No rows, in a form that lets Spark leave out the joins and shuffles they would go through."""
+        return self.spark.createDataFrame([], schema).where(F.lit(False))
+
     def _write(self, name: str, kind: str, df: DataFrame) -> None:
         segments = self._segments(name)
         number = segments[-1][0] + 1 if segments else 1
@@ -138,26 +142,16 @@ class TableStore:
         live = self.live_buckets(name)
         paths = [path for b, path in sorted(live.items()) if buckets is None or b in buckets]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write_buckets(self, name: str, df: DataFrame, files_per_bucket: int = 1, spread_key: str | None = None) -> None:
+    def write_buckets(self, name: str, df: DataFrame) -> None:
         """Write whole buckets as a new generation; ``df`` names each row's bucket in ``bucket``.
 
-        Rows are shuffled on their bucket so that each task writes few
-        buckets. A write that touches only a few buckets may spread each over
-        ``files_per_bucket`` tasks by a hash of ``spread_key``, so that it still
-        uses the whole cluster. Buckets ``df`` does not hold keep their current
-        contents.
+        A task writes one file for each bucket it has rows of, so ``df`` should come
+        with the rows of a bucket in few tasks. Buckets ``df`` does not hold keep their
+        current contents.
         """
         generations = self._generations(name)
         number = generations[-1][0] + 1 if generations else 1
-        by = [F.col("bucket")]
-        if files_per_bucket > 1 and spread_key is not None:
-            by.append(F.pmod(F.xxhash64(spread_key), F.lit(files_per_bucket)))
-        (
-            df.repartition(*by)
-            .write.mode("errorifexists")
-            .partitionBy("bucket")
-            .parquet(f"{self.root}/{name}/gen-{number:08d}")
-        )
+        df.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/{name}/gen-{number:08d}")

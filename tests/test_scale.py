@@ -15,6 +15,7 @@ from starload.plans.extraction import late_sales, load_spec_validation_job
 from starload.plans.facts import repair_product_keys
 from starload.plans.retail import Warehouse, extend_product_dimension, load_fact
 from starload.session import new_run_dir
+from starload.sources.store import TableStore
 from starload.sources.tables import SourceSchemaError, SourceTables
 
 
@@ -69,6 +70,30 @@ def test_a_batch_over_many_buckets_merges_alike(spark, monkeypatch):
     assert facts[0] == facts[1] and len(facts[0]) == 20
 
 
+def test_a_first_load_shuffles_whole_rows_once(spark, monkeypatch):
+    day, next_day = "2024-01-01 10:00:00", "2024-01-02 10:00:00"
+    rows = [sale(i, day, product) for i, product in enumerate(["P1", "P2", "none", None] * 5)]
+    rows += [sale(3, next_day, "P2"), sale(4, next_day, "none"), sale(5, next_day, None), sale(5, day, "P1")]
+    dim = [(7, "P1"), (5, "P1"), (6, "P2")]
+    dim = spark.createDataFrame([(*d, None, None, None, None) for d in dim], schemas.DIM_PRODUCT)
+    sales = spark.createDataFrame(rows, schemas.SALES)
+    plans = []
+    write = TableStore.write_buckets
+
+    def noted(self, name, df, *more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(self, name, df, *more)
+
+    monkeypatch.setattr(TableStore, "write_buckets", noted)
+    plain = sorted(map(str, retail.fact_rows(sales, dim, spark.createDataFrame([], schemas.DIM_PAYMENT)).collect()))
+    for hot in (100_000, 1):
+        monkeypatch.setattr(retail, "HOT_ID_ROWS", hot, raising=False)
+        wh = Warehouse.fresh(spark, "first-load", dim_product=dim, fact_bucket_width=10)
+        load_fact(wh, sales)
+        assert sorted(map(str, wh.table("fact_sales").collect())) == plain
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_key_repair_leaves_buckets_without_a_gained_key(spark):
     rows = [sale(1, "2024-01-01 10:00:00", "P1"), sale(11, "2024-01-01 10:00:00", "P2"), sale(21, "2024-01-01 10:00:00", "none")]
     wh = Warehouse.fresh(spark, "repair", fact_bucket_width=10)
