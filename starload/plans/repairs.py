@@ -11,7 +11,7 @@ from starload import schemas
 from starload.operators.lookups import natural_key_map
 from starload.plans.facts import dated
 from starload.plans.load_sql import LATEST, fill
-from starload.plans.retail import Warehouse, latest_sales, project_fact
+from starload.plans.retail import Warehouse, load_fact
 from starload.sources.tables import SourceTables
 
 #: What earlier runs stored for a missing brand.
@@ -61,10 +61,8 @@ def repair_dim_product_job(spark: SparkSession, folder: str) -> DataFrame:
     """The repaired dimension of earlier runs, over a fact that used the newest of each product's keys."""
     src = SourceTables(spark, folder)
     wh = Warehouse.fresh(spark, "repair-dim-product", dim_product=src.product_dim())
-    newest = src.product_dim().groupBy("product_id").agg(F.max("product_pk").alias("product_fk"))
-    sales = latest_sales(dated(src.sales())).join(newest, "product_id", "left")
-    wh.store.replace("staging_fact", project_fact(sales.withColumn("payment_fk", F.lit(None).cast("bigint"))))
-    wh.merge_into_fact(wh.table("staging_fact"))
+    newest = src.product_dim().groupBy("product_id").agg(F.max("product_pk").alias("product_pk"))
+    load_fact(wh, dated(src.sales()), dim_product=newest)
     repair_product_dimension(wh)
     return rows_per_product(wh)
 

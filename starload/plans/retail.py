@@ -376,11 +376,14 @@ def _without_hot_ids(wh: Warehouse, sales: DataFrame) -> tuple[DataFrame, int]:
     return sales, seen.buckets
 
 
-def load_fact(wh: Warehouse, sales: DataFrame, card: Column | None = None) -> int:
+def load_fact(
+    wh: Warehouse, sales: DataFrame, card: Column | None = None, dim_product: DataFrame | None = None
+) -> int:
     """Upsert the fact rows of a sales batch into ``fact_sales``; return how many were written.
 
     ``card`` is stored in place of ``credit_card``, after it served to choose the
-    latest row; no table then holds the number itself.
+    latest row; no table then holds the number itself. ``dim_product`` is looked up in
+    place of the stored dimension.
 
     The dimensions are read back from storage, so the lookups see the keys
     that were written rather than a recomputation of them. The batch is
@@ -388,7 +391,8 @@ def load_fact(wh: Warehouse, sales: DataFrame, card: Column | None = None) -> in
     the merge and any rerun see the same rows.
     """
     sales, buckets = _without_hot_ids(wh, sales)
-    batch = fact_rows(sales, wh.table("dim_product"), wh.table("dim_payment"), part=wh.fact_part(buckets))
+    products = wh.table("dim_product") if dim_product is None else dim_product
+    batch = fact_rows(sales, products, wh.table("dim_payment"), part=wh.fact_part(buckets))
     if card is not None:
         batch = batch.withColumn("credit_card", card)
     seen = Observation("staging_fact")

@@ -13,6 +13,7 @@ from starload.operators.lookups import lookup_product_key
 from starload.plans import retail
 from starload.plans.extraction import late_sales, load_spec_validation_job
 from starload.plans.facts import repair_product_keys
+from starload.plans.repairs import repair_dim_product_job
 from starload.plans.retail import Warehouse, extend_product_dimension, load_fact
 from starload.session import new_run_dir
 from starload.sources.store import TableStore
@@ -94,6 +95,19 @@ def test_a_first_load_shuffles_whole_rows_once(spark, monkeypatch):
     assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
 
 
+def test_the_fact_to_repair_is_loaded_without_a_second_shuffle(spark, data_dir, monkeypatch):
+    plans = []
+
+    def noted(self, name, df, *more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(TableStore, "write_buckets", noted)
+    with pytest.raises(InterruptedError):
+        repair_dim_product_job(spark, f"{data_dir}/sf0.001")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_key_repair_leaves_buckets_without_a_gained_key(spark):
     rows = [sale(1, "2024-01-01 10:00:00", "P1"), sale(11, "2024-01-01 10:00:00", "P2"), sale(21, "2024-01-01 10:00:00", "none")]
     wh = Warehouse.fresh(spark, "repair", fact_bucket_width=10)
