@@ -32,6 +32,9 @@ _SEGMENT = re.compile(r"^(base|add)-(\d{8})$")
 _GENERATION = re.compile(r"^gen-(\d{8})$")
 _BUCKET = re.compile(r"^bucket=(-?\d+)$")
 
+# A load writes every sale several times, so its size on disk counts more than the time to pack it.
+COMPRESSION = "zstd"
+
 
 class TableStore:
     """A folder of tables, each one a sequence of committed Parquet segments."""
@@ -91,7 +94,7 @@ class TableStore:
     def _write(self, name: str, kind: str, df: DataFrame) -> None:
         segments = self._segments(name)
         number = segments[-1][0] + 1 if segments else 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{kind}-{number:08d}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{kind}-{number:08d}", compression=COMPRESSION)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Make ``df`` the table's whole contents; the old contents stay readable until commit.
@@ -154,4 +157,5 @@ class TableStore:
         """
         generations = self._generations(name)
         number = generations[-1][0] + 1 if generations else 1
-        df.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/{name}/gen-{number:08d}")
+        generation = f"{self.root}/{name}/gen-{number:08d}"
+        df.write.mode("errorifexists").partitionBy("bucket").parquet(generation, compression=COMPRESSION)

@@ -122,6 +122,13 @@ def test_key_repair_leaves_buckets_without_a_gained_key(spark):
     assert repair_product_keys(wh) == 0
 
 
+def test_tables_are_stored_in_small_files(spark):
+    wh = Warehouse.fresh(spark, "files")
+    load_fact(wh, spark.createDataFrame([sale(1, "2024-01-01 10:00:00")], schemas.SALES))
+    files = [*wh.table("fact_sales").inputFiles(), *wh.table("staging_fact").inputFiles()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_late_sales_are_those_the_fact_lacks(spark):
     loaded = [sale(1, "2024-01-05 10:00:00"), sale(2, "2024-01-09 10:00:00")]
     later = [
