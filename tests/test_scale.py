@@ -122,6 +122,17 @@ def test_key_repair_leaves_buckets_without_a_gained_key(spark):
     assert repair_product_keys(wh) == 0
 
 
+def test_rivals_of_an_earlier_moment_are_in_the_batch_s_buckets(spark):
+    wh = Warehouse.fresh(spark, "rivals", fact_bucket_width=10)
+    old = spark.createDataFrame([sale(i, "2024-01-01 10:00:00") for i in (1, 2, 11, 21)], schemas.SALES)
+    load_fact(wh, old)
+    earlier = wh.store.live_buckets("fact_sales")
+    load_fact(wh, old.where("transaction_id < 12").withColumn("quantity", F.lit(5)))
+    batch = spark.createDataFrame([(1,), (31,)], "transaction_id bigint")
+    found = wh.rivals(batch, live=earlier).select("transaction_id", "quantity").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1)]
+
+
 def test_tables_are_stored_in_small_files(spark):
     wh = Warehouse.fresh(spark, "files")
     load_fact(wh, spark.createDataFrame([sale(1, "2024-01-01 10:00:00")], schemas.SALES))
