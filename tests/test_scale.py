@@ -140,6 +140,17 @@ def test_tables_are_stored_in_small_files(spark):
     assert files and all(name.endswith(".zstd.parquet") for name in files)
 
 
+def test_a_run_without_new_products_leaves_their_dimension_alone(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "no-products")
+    products = spark.createDataFrame([("P1", "Tea", "a", "b")], schemas.PRODUCTS)
+    sales = spark.createDataFrame([sale(1, "2024-01-01 10:00:00"), sale(2, "2024-02-01 10:00:00")], schemas.SALES)
+    first = retail.run_load(wh, products, sales.where("transaction_id = 1"))
+    monkeypatch.setattr(retail, "extend_product_dimension", lambda *_: 1 / 0)
+    second = retail.run_load(wh, products, sales)
+    assert (first.counts["products_added"], second.counts["products_added"]) == (1, 0)
+    assert sorted(wh.table("fact_sales").select("transaction_id", "product_fk").collect()) == [(1, 1), (2, 1)]
+
+
 def test_late_sales_are_those_the_fact_lacks(spark):
     loaded = [sale(1, "2024-01-05 10:00:00"), sale(2, "2024-01-09 10:00:00")]
     later = [
