@@ -23,6 +23,7 @@ from starload.plans.load_sql import (
 )
 from starload.plans.retail import (
     Warehouse,
+    dealt_with_product_key,
     extend_payment_dimension,
     extend_product_dimension,
     latest_sales,
@@ -114,15 +115,27 @@ def fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 def repair_product_keys(wh: Warehouse) -> int:
     """Fill in the product keys of fact rows whose product the dimension has gained since; return how many.
 
-    Only rows without a key are looked up again. Those that gained one replace
-    themselves through the keyed merge, which leaves every bucket without such a row
-    as it is.
+    Only rows without a key are looked up again and shuffled. One row for each bucket
+    and product finds the buckets in which some gained a key; all other buckets stay
+    as they are.
     """
-    missing = wh.table("fact_sales").where(F.col("product_fk").isNull()).drop("product_fk")
-    repaired = lookup_product_key(missing, wh.table("dim_product")).where(F.col("product_fk").isNotNull())
+    products = wh.table("dim_product")
+    unknown = F.col("product_fk").isNull()
+    sold = wh.table("fact_sales").where(unknown).groupBy(wh.fact_bucket().alias("bucket"), "product_id")
+    sold = sold.agg(F.min("transaction_id").alias("transaction_id"))
+    gained = lookup_product_key(sold, products).where(F.col("product_fk").isNotNull())
+    one_each = gained.groupBy("bucket").agg(F.min("transaction_id").alias("transaction_id"))
+    wh.store.replace("staging_repairs", one_each)
+    one_each = wh.store.read("staging_repairs")
+    buckets = one_each.count()
+    if not buckets:
+        return 0
+    rows = wh.rivals(one_each)
     seen = Observation("repaired_keys")
-    wh.store.replace("staging_fact", repaired.select(*schemas.FACT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows")))
-    wh.merge_into_fact(wh.table("staging_fact"))
+    looked_up = dealt_with_product_key(rows.where(unknown).drop("product_fk"), products, wh.fact_part(buckets))
+    looked_up = looked_up.observe(seen, F.count("product_fk").alias("rows")).select(*schemas.FACT_COLUMNS)
+    merged = rows.where(~unknown).unionByName(looked_up)
+    wh.store.write_buckets("fact_sales", merged.withColumn("bucket", wh.fact_bucket()))
     return int(seen.get["rows"])
 
 

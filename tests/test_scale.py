@@ -122,6 +122,26 @@ def test_key_repair_leaves_buckets_without_a_gained_key(spark):
     assert repair_product_keys(wh) == 0
 
 
+def test_key_repair_shuffles_only_rows_without_a_key(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "repair-plan", fact_bucket_width=10)
+    extend_product_dimension(wh, spark.createDataFrame([("P1", "Tea", "a", "b")], schemas.PRODUCTS))
+    rows = [sale(i, "2024-01-01 10:00:00", product) for i, product in enumerate(["P1", "P2", "none", None])]
+    load_fact(wh, spark.createDataFrame(rows, schemas.SALES))
+    extend_product_dimension(wh, spark.createDataFrame([("P2", "Jam", "a", "b")], schemas.PRODUCTS))
+    plans = []
+    write = TableStore.write_buckets
+
+    def noted(self, name, df, *more):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(self, name, df, *more)
+
+    monkeypatch.setattr(TableStore, "write_buckets", noted)
+    assert repair_product_keys(wh) == 1
+    # The rows with a key join the others only after those were shuffled.
+    assert len(plans) == 1 and plans[0].index("Union") < plans[0].index("RepartitionByExpression")
+    assert dict(wh.table("fact_sales").select("transaction_id", "product_fk").collect()) == {0: 1, 1: 2, 2: None, 3: None}
+
+
 def test_rivals_of_an_earlier_moment_are_in_the_batch_s_buckets(spark):
     wh = Warehouse.fresh(spark, "rivals", fact_bucket_width=10)
     old = spark.createDataFrame([sale(i, "2024-01-01 10:00:00") for i in (1, 2, 11, 21)], schemas.SALES)
