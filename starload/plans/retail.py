@@ -55,8 +55,8 @@ TABLE_SCHEMAS = {
     "staging_web_fact": schemas.FACT_WEB_SALES,
     "fact_web_sales": schemas.FACT_WEB_SALES,
     "latest_sales": schemas.SALES,
-    "stream_batch": schemas.SALES,
-    "stream_winners": schemas.SALES,
+    "stream_batch": schemas.KEYED_SALES,
+    "stream_winners": schemas.KEYED_SALES,
 }
 
 # Tables with one row per transaction, kept in buckets of transaction ids.
@@ -368,7 +368,7 @@ def extend_payment_dimension(wh: Warehouse, sales: DataFrame) -> int:
     return _append_counted(wh, "dim_payment", new_payment_rows(sales, wh.table("dim_payment")))
 
 
-def _without_hot_ids(wh: Warehouse, sales: DataFrame) -> tuple[DataFrame, int]:
+def without_hot_ids(wh: Warehouse, sales: DataFrame) -> tuple[DataFrame, int]:
     """The sales with ids of very many rows reduced to their latest row, and how many fact buckets they touch.
 
     Such an id would fill one task. Its rows are reduced before they are shuffled.
@@ -393,15 +393,22 @@ def load_fact(
     place of the stored dimension.
 
     The dimensions are read back from storage, so the lookups see the keys
-    that were written rather than a recomputation of them. The batch is
-    written to ``staging_fact`` first and the merge reads it from there, so
-    the merge and any rerun see the same rows.
+    that were written rather than a recomputation of them.
     """
-    sales, buckets = _without_hot_ids(wh, sales)
+    sales, buckets = without_hot_ids(wh, sales)
     products = wh.table("dim_product") if dim_product is None else dim_product
     batch = fact_rows(sales, products, wh.table("dim_payment"), part=wh.fact_part(buckets))
     if card is not None:
         batch = batch.withColumn("credit_card", card)
+    return upsert_fact_rows(wh, batch)
+
+
+def upsert_fact_rows(wh: Warehouse, batch: DataFrame) -> int:
+    """Upsert fact rows that :meth:`Warehouse.fact_part` dealt to tasks; return how many there were.
+
+    The batch is written to ``staging_fact`` first and the merge reads it from there,
+    so the merge and any rerun see the same rows.
+    """
     seen = Observation("staging_fact")
     wh.store.replace("staging_fact", batch.observe(seen, F.count(F.lit(1)).alias("rows")))
     wh.merge_into_fact(wh.table("staging_fact"), dealt=True)

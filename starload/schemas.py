@@ -30,6 +30,9 @@ SALES = T.StructType(
     ]
 )
 
+# Sales with the key of their product.
+KEYED_SALES = T.StructType([*SALES.fields, T.StructField("product_fk", T.LongType())])
+
 SALES_LOG = T.StructType(
     [T.StructField("log_id", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()), *SALES.fields]
 )

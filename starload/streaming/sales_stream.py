@@ -18,34 +18,50 @@ reads only new files; the checkpoint replaces the sales mark of the batch load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
+from starload.operators.lookups import lookup_payment_key
 from starload.plans.retail import (
     Warehouse,
     extend_payment_dimension,
     extend_product_dimension,
-    latest_sales,
-    load_fact,
+    latest_with_product_key,
+    project_fact,
+    upsert_fact_rows,
+    without_hot_ids,
 )
 from starload.session import new_run_dir
 from starload.sources.tables import SourceTables
 
 
+def _old_wins() -> Column:
+    """Whether the dated sale ``old`` comes before ``new`` in the latest-row order.
+
+    Equal rows don't: a batch that is replayed after a stop goes into the fact again.
+    """
+    date = "transactional_date"
+    rest = [c for c in schemas.SALES_COLUMNS if c not in ("transaction_id", date)]
+    old, new = (F.struct(*[F.col(f"{side}.{c}") for c in rest]) for side in ("old", "new"))
+    return (F.col(f"old.{date}") > F.col(f"new.{date}")) | ((F.col(f"old.{date}") == F.col(f"new.{date}")) & (old < new))
+
+
 def apply_sales_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch of source sales into the payment dimension and the fact."""
     dated = batch.where(F.col("transactional_date").isNotNull())
     # Superseded rows count too: a pair that only they hold gets a key, as in the batch load.
     extend_payment_dimension(wh, dated)
-    fresh = latest_sales(dated)
+    few, buckets = without_hot_ids(wh, dated)
+    fresh = latest_with_product_key(few, wh.table("dim_product"), wh.fact_part(buckets))
     wh.store.replace("stream_batch", fresh)
     fresh = wh.table("stream_batch")
-    rivals = wh.rivals(fresh, "latest_sales").join(fresh.select("transaction_id"), "transaction_id", "left_semi")
-    wh.store.replace("stream_winners", latest_sales(rivals.unionByName(fresh)))
+    rivals = wh.rivals(fresh, "latest_sales")
+    same = F.col("old.transaction_id") == F.col("new.transaction_id")
+    wh.store.replace("stream_winners", fresh.alias("new").join(rivals.alias("old"), same & _old_wins(), "left_anti"))
     winners = wh.table("stream_winners")
-    wh.merge_into_fact(winners, "latest_sales")
-    load_fact(wh, winners)
+    wh.merge_into_fact(winners.select(*schemas.SALES_COLUMNS), "latest_sales", dealt=True)
+    upsert_fact_rows(wh, project_fact(lookup_payment_key(winners, wh.table("dim_payment"))))
 
 
 def start_sales_stream(

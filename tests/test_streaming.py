@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from starload import schemas
 from starload.plans.facts import load_fact_sales_job
-from starload.plans.retail import Warehouse, extend_product_dimension
+from starload.plans.retail import Warehouse, extend_product_dimension, latest_sales
 from starload.session import new_run_dir
+from starload.sources.store import TableStore
 from starload.sources.tables import SourceTables
-from starload.streaming.sales_stream import run_sales_stream, sales_stream_load_job
+from starload.streaming.sales_stream import apply_sales_batch, run_sales_stream, sales_stream_load_job
 
 from duckdb_compare import differences, rows_of_spark
 
@@ -80,3 +84,31 @@ def test_stream_in_small_batches_and_after_restart_equals_the_batch_load(spark,
     assert got.where(F.col("payment_fk").isNotNull()).join(
         wh.table("dim_payment"), F.col("payment_fk") == F.col("payment_pk"), "left_anti"
     ).count() == 0
+
+
+def test_batches_keep_the_latest_rows_and_a_first_one_is_shuffled_once(spark, monkeypatch):
+    def sale(tid, day, payment="cash", price="2.00"):
+        return tid, dt.datetime(2024, 1, day), "P1", None, payment, None, None, Decimal("1.00"), 1, price and Decimal(price)
+
+    first = [sale(i, 5) for i in range(8)]
+    second = [
+        sale(0, 4), sale(1, 6), sale(2, 5), sale(3, 5, None), sale(4, 5, "a"), sale(5, 5, "d"), sale(6, 5, "cash", None), sale(9, 5)
+    ]
+    plans = []
+    write = TableStore.write_buckets
+
+    def noted(self, name, df, *more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(self, name, df, *more)
+
+    monkeypatch.setattr(TableStore, "write_buckets", noted)
+    wh = Warehouse.fresh(spark, "stream-order")
+    first, second = (spark.createDataFrame(rows, schemas.SALES) for rows in (first, second))
+    apply_sales_batch(wh, first)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    apply_sales_batch(wh, second)
+    apply_sales_batch(wh, second)
+    expected = latest_sales(first.unionByName(second))
+    assert differences(rows_of_spark(wh.table("latest_sales")), rows_of_spark(expected)) == []
+    columns = ["transaction_id", "transactional_date", "price"]
+    assert differences(rows_of_spark(wh.table("fact_sales").select(columns)), rows_of_spark(expected.select(columns))) == []
