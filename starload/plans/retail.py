@@ -312,9 +312,8 @@ class Warehouse:
         if stays is not None:
             same = F.col("old.transaction_id") == F.col("new.transaction_id")
             batch = batch.alias("new").join(current.alias("old"), same & stays, "left_anti")
-        merged = upsert(current, batch, "transaction_id")
-        if not dealt or self.store.live_buckets(fact):
-            merged = merged.repartition(self.fact_part(known.buckets))
+        stay = dealt and not self.store.live_buckets(fact)
+        merged = upsert(current, batch, "transaction_id", None if stay else self.fact_part(known.buckets))
         self.store.write_buckets(fact, merged.withColumn("bucket", self.fact_bucket()))
 
     def mark(self, spec: LoadSpec) -> str | None:

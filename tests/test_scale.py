@@ -153,6 +153,25 @@ def test_rivals_of_an_earlier_moment_are_in_the_batch_s_buckets(spark):
     assert sorted(map(tuple, found)) == [(1, 1), (2, 1)]
 
 
+def test_a_large_merge_shuffles_the_stored_rows_once(spark, settings, monkeypatch):
+    settings(autoBroadcastJoinThreshold="-1", adaptive__autoBroadcastJoinThreshold="-1")
+    wh = Warehouse.fresh(spark, "large-merge", fact_bucket_width=10)
+    sales = spark.createDataFrame([sale(i, "2024-01-01 10:00:00") for i in range(30)], schemas.SALES)
+    load_fact(wh, sales.where("transaction_id < 25"))
+    plans = []
+    write = TableStore.write_buckets
+
+    def noted(self, name, df, *more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(self, name, df, *more)
+
+    monkeypatch.setattr(TableStore, "write_buckets", noted)
+    load_fact(wh, sales.where("transaction_id >= 15").withColumn("quantity", F.lit(5)).withColumn("price", F.expr("decimal(null)")))
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1
+    found = wh.table("fact_sales").select("transaction_id", "quantity", F.col("total_price").isNull()).collect()
+    assert sorted(map(tuple, found)) == [(i, 5 if i >= 15 else 1, i >= 15) for i in range(30)]
+
+
 def test_tables_are_stored_in_small_files(spark):
     wh = Warehouse.fresh(spark, "files")
     load_fact(wh, spark.createDataFrame([sale(1, "2024-01-01 10:00:00")], schemas.SALES))
