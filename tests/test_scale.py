@@ -15,6 +15,7 @@ from starload.plans.extraction import late_sales, load_spec_validation_job
 from starload.plans.facts import repair_product_keys
 from starload.plans.repairs import repair_dim_product_job
 from starload.plans.retail import Warehouse, extend_product_dimension, load_fact
+from starload.plans.runs import fact_differences
 from starload.session import new_run_dir
 from starload.sources.store import TableStore
 from starload.sources.tables import SourceSchemaError, SourceTables
@@ -172,6 +173,26 @@ def test_a_large_merge_shuffles_the_stored_rows_once(spark, settings, monkeypatc
     assert sorted(map(tuple, found)) == [(i, 5 if i >= 15 else 1, i >= 15) for i in range(30)]
 
 
+def test_only_ranges_with_a_difference_are_compared_by_row(spark):
+    wh = Warehouse.fresh(spark, "differences")
+    rows = [sale(i * 1000, "2024-01-01 10:00:00") for i in range(40)]
+    load_fact(wh, spark.createDataFrame(rows, schemas.SALES))
+    full = wh.table("fact_sales")
+    renumbered = full.withColumn("payment_fk", F.lit(9).cast("bigint"))
+    assert fact_differences(wh, renumbered, full).count() == 0 and wh.store.read("unlike_ranges").count() == 0
+
+    # The first rows hold the same values, but in different columns.
+    def with_first(fact, **values):
+        first = F.col("transaction_id") == 0
+        return fact.withColumns({c: F.when(first, F.lit(v)).otherwise(F.col(c)).cast("decimal(18,2)") for c, v in values.items()})
+
+    a = with_first(renumbered, cost=None, price=2).where("transaction_id != 9000")
+    b = with_first(full, cost=2, price=None).where("transaction_id != 39000")
+    found = dict(fact_differences(wh, a, b).collect())
+    assert found == {0: "differs", 9000: "only_full", 39000: "only_incremental"}
+    assert sorted(r[0] for r in wh.store.read("unlike_ranges").collect()) == [0, 2, 9]
+
+
 def test_tables_are_stored_in_small_files(spark):
     wh = Warehouse.fresh(spark, "files")
     load_fact(wh, spark.createDataFrame([sale(1, "2024-01-01 10:00:00")], schemas.SALES))
